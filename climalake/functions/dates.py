@@ -32,3 +32,9 @@ def season_of(date_col: Column | str, start_month: int = 7) -> Column:
     """Winter season of a date: season S runs from S-07-01 to (S+1)-06-30."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     return F.when(F.month(d) >= start_month, F.year(d)).otherwise(F.year(d) - 1)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))

@@ -75,30 +75,35 @@ def polygon_centroids(vertices: DataFrame) -> DataFrame:
 
 
 def banded_edges(vertices: DataFrame, band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
-    """Edges listed once per latitude band they touch, with their bounds."""
+    """Edges listed once per latitude band they touch, with their bounds and layer."""
     b = F.lit(float(band_degrees))
     e = ring_edges(vertices).select(
-        "feature_id", "part_no", "x1", "y1", "x2", "y2",
+        "layer", "feature_id", "part_no", "x1", "y1", "x2", "y2",
         F.least("y1", "y2").alias("ymin"), F.greatest("y1", "y2").alias("ymax"),
         F.least("x1", "x2").alias("xmin"), F.greatest("x1", "x2").alias("xmax"))
     return e.withColumn(
         "band", F.explode(F.sequence(F.floor(F.col("ymin") / b), F.floor(F.col("ymax") / b))))
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Cache a dimension and broadcast it only when its row count is within bound."""
-    df = df.cache()
-    return F.broadcast(df) if df.count() <= max_rows else df
+def prepared_edges(vertices: DataFrame, band_degrees: float = DEFAULT_BAND_DEGREES,
+                   max_broadcast_rows: int = MAX_BROADCAST_EDGES) -> DataFrame:
+    """Banded edges of every layer, cached, and broadcast only when their count is in bound.
+
+    Boundaries are a fixed dimension, so the count is a small action; above
+    the bound the join falls back to a shuffle on the band key.
+    """
+    edges = banded_edges(vertices, band_degrees).cache()
+    return F.broadcast(edges) if edges.count() <= max_broadcast_rows else edges
 
 
-def points_in_polygons(points: DataFrame, vertices: DataFrame,
-                       band_degrees: float = DEFAULT_BAND_DEGREES,
-                       max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
-    """Inner containment matches of distinct points (columns x, y) in features.
+def points_in_polygons(points: DataFrame, edges: DataFrame,
+                       band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
+    """Containment matches of distinct points (columns x, y) in the features of ``edges``.
 
-    Returns one row per (x, y, feature_id) where the point lies in the interior
-    of some polygon part of the feature.  Points with a NULL coordinate match
-    nothing.
+    ``edges`` comes from :func:`prepared_edges` (or :func:`banded_edges`).
+    Returns one row per (x, y, layer, feature_id) where the point lies in the
+    interior of some polygon part of the feature.  Points with a NULL
+    coordinate match nothing.
     """
     b = F.lit(float(band_degrees))
     pts = (points.select(F.col("x").cast("double").alias("px"),
@@ -106,7 +111,6 @@ def points_in_polygons(points: DataFrame, vertices: DataFrame,
            .where(F.col("px").isNotNull() & F.col("py").isNotNull())
            .distinct()
            .withColumn("band", F.floor(F.col("py") / b)))
-    edges = _bounded_broadcast(banded_edges(vertices, band_degrees), max_broadcast_edges)
     pairs = pts.join(edges, "band").where(
         (F.col("ymin") <= F.col("py")) & (F.col("py") <= F.col("ymax"))
         & (F.col("xmax") >= F.col("px")))
@@ -115,26 +119,18 @@ def points_in_polygons(points: DataFrame, vertices: DataFrame,
     on_edge = (cross == 0) & (F.col("xmin") <= F.col("px"))
     straddles = (F.col("y1") > F.col("py")) != (F.col("y2") > F.col("py"))
     crossing = straddles & (cross * F.signum(F.col("y2") - F.col("y1")) > 0)
-    parts = pairs.groupBy("px", "py", "feature_id", "part_no").agg(
+    parts = pairs.groupBy("px", "py", "layer", "feature_id", "part_no").agg(
         F.sum(crossing.cast("int")).alias("crossings"),
         F.max(on_edge.cast("int")).alias("on_edge"),
     )
     inside = parts.where((F.col("crossings") % 2 == 1) & (F.col("on_edge") == 0))
-    return (inside.select(F.col("px").alias("x"), F.col("py").alias("y"), "feature_id")
+    return (inside.select(F.col("px").alias("x"), F.col("py").alias("y"), "layer", "feature_id")
             .distinct())
 
 
-def features_of(vertices: DataFrame, layer: str) -> DataFrame:
-    """Distinct (feature_id, name) of one layer."""
-    return vertices.where(F.col("layer") == layer).select("feature_id", "name").distinct()
-
-
-def layer_matches(points: DataFrame, vertices: DataFrame, layer: str,
-                  band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
-    """Containing features of ``layer`` per distinct point: x, y, feature_id, name."""
-    layer_vertices = vertices.where(F.col("layer") == layer)
-    matches = points_in_polygons(points, layer_vertices, band_degrees)
-    return matches.join(F.broadcast(features_of(layer_vertices, layer)), "feature_id")
+def feature_names(vertices: DataFrame) -> DataFrame:
+    """Distinct (layer, feature_id, name) of the boundary features."""
+    return vertices.select("layer", "feature_id", "name").distinct()
 
 
 def _with_point(stations: DataFrame) -> DataFrame:
@@ -142,7 +138,8 @@ def _with_point(stations: DataFrame) -> DataFrame:
             .withColumn("_y", F.col("latitude").cast("double")))
 
 
-def _station_points(stations: DataFrame) -> DataFrame:
+def station_points(stations: DataFrame) -> DataFrame:
+    """Distinct (x, y) = (longitude, latitude) of station rows, as doubles."""
     return stations.select(F.col("longitude").cast("double").alias("x"),
                            F.col("latitude").cast("double").alias("y")).distinct()
 
@@ -153,6 +150,14 @@ def _attach(stations: DataFrame, matches: DataFrame, cols) -> DataFrame:
                          "left").drop("_mx", "_my")
 
 
+def layer_matches(stations: DataFrame, vertices: DataFrame,
+                  band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
+    """Named containment matches of the stations' distinct points, for every layer."""
+    edges = prepared_edges(vertices, band_degrees)
+    m = points_in_polygons(station_points(stations), edges, band_degrees)
+    return m.join(F.broadcast(feature_names(vertices)), ["layer", "feature_id"])
+
+
 def spatial_join_within(stations: DataFrame, vertices: DataFrame, layer: str,
                         band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
     """Left join of station rows to the features of ``layer`` containing them.
@@ -162,30 +167,38 @@ def spatial_join_within(stations: DataFrame, vertices: DataFrame, layer: str,
     ``feature_name`` when nothing contains it (NULL coordinates included).
     Containment is decided once per distinct point, then joined back.
     """
-    matches = layer_matches(_station_points(stations), vertices, layer, band_degrees)
+    matches = layer_matches(stations, vertices.where(F.col("layer") == layer), band_degrees)
     out = _attach(_with_point(stations), matches,
                   [F.col("feature_id"), F.col("name").alias("feature_name")])
     return out.drop("_x", "_y")
 
 
+def containment_counts(stations: DataFrame, vertices: DataFrame,
+                       band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
+    """Per station row: how many region and how many district features contain it."""
+    m = layer_matches(stations, vertices, band_degrees).groupBy("x", "y").agg(
+        F.count_if(F.col("layer") == REGION_LAYER).cast("int").alias("region_matches"),
+        F.count_if(F.col("layer") == DISTRICT_LAYER).cast("int").alias("district_matches"))
+    out = _attach(_with_point(stations), m, ["region_matches", "district_matches"])
+    return out.drop("_x", "_y").fillna(0, ["region_matches", "district_matches"])
+
+
 def locate_stations(stations: DataFrame, vertices: DataFrame,
                     band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
     """Station to region, region centroid and district.
 
     One row per station row and pair of (containing region or NULL) and
     (containing district or NULL).  The district is not required to lie in
-    the region.  Columns: station_id, region, region_lat, region_lon, city.
+    the region.  Both layers are tested in one banded join.  Columns:
+    station_id, region, region_lat, region_lon, city.
     """
-    pts = _station_points(stations)
-    region_vertices = vertices.where(F.col("layer") == REGION_LAYER)
-    centroids = polygon_centroids(region_vertices).select("feature_id", "region_lat",
-                                                          "region_lon")
-    regions = layer_matches(pts, vertices, REGION_LAYER, band_degrees) \
+    matches = layer_matches(stations, vertices, band_degrees)
+    centroids = polygon_centroids(vertices.where(F.col("layer") == REGION_LAYER)) \
+        .select("feature_id", "region_lat", "region_lon")
+    regions = matches.where(F.col("layer") == REGION_LAYER) \
         .join(F.broadcast(centroids), "feature_id", "left")
-    districts = layer_matches(pts, vertices, DISTRICT_LAYER, band_degrees)
-    s = _with_point(stations.select("station_id", "latitude", "longitude",
-                                    *[c for c in stations.columns
-                                      if c not in ("station_id", "latitude", "longitude")]))
+    districts = matches.where(F.col("layer") == DISTRICT_LAYER)
+    s = _with_point(stations.select("station_id", "latitude", "longitude"))
     s = _attach(s, regions, [F.col("name").alias("region"), "region_lat", "region_lon"])
     s = _attach(s, districts, [F.col("name").alias("city")])
     return s.select("station_id", "region", "region_lat", "region_lon", "city")

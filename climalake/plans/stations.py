@@ -88,21 +88,8 @@ def stations_in_districts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = inputs.station_rows(spark, base_dir)
-    v = inputs.boundary_vertices(spark, base_dir)
-    pts = st.select(F.col("longitude").cast("double").alias("x"),
-                    F.col("latitude").cast("double").alias("y")).distinct()
-    reg = spatial.points_in_polygons(pts, v.where(F.col("layer") == REGION_LAYER)) \
-        .groupBy("x", "y").agg(F.count(F.lit(1)).cast("int").alias("region_matches"))
-    dis = spatial.points_in_polygons(pts, v.where(F.col("layer") == DISTRICT_LAYER)) \
-        .groupBy("x", "y").agg(F.count(F.lit(1)).cast("int").alias("district_matches"))
-    s = st.select("station_id", "latitude", "longitude",
-                  F.col("longitude").cast("double").alias("x"),
-                  F.col("latitude").cast("double").alias("y"))
-    s = s.join(reg, ["x", "y"], "left").join(dis, ["x", "y"], "left")
-    return s.select("station_id", "latitude", "longitude",
-                    F.coalesce("region_matches", F.lit(0)).alias("region_matches"),
-                    F.coalesce("district_matches", F.lit(0)).alias("district_matches"))
+    st = inputs.station_rows(spark, base_dir).select("station_id", "latitude", "longitude")
+    return spatial.containment_counts(st, inputs.boundary_vertices(spark, base_dir))
 
 
 def unlocated_stations(spark: SparkSession, base_dir: str) -> DataFrame:

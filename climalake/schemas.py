@@ -12,6 +12,10 @@ RAW_OBSERVATION_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in RAW_OBSERVATION_COLUMNS]
 )
 
+# CSV null marker for reading deliveries: an empty unquoted field is NULL and a
+# quoted empty field ("") stays empty text, as the writer encodes them.
+NULL_MARK = "\u0000"
+
 # Columns of the cleaned observation lake, partitioned by year then element.
 LAKE_COLUMNS = ["id", "date", "year", "element", "data_value", "m_flag", "s_flag", "obs_time"]
 # Stored schema; the partition columns year and element take their types from here.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalake.schemas import RAW_OBSERVATION_COLUMNS, RAW_OBSERVATION_SCHEMA
+from climalake.schemas import NULL_MARK, RAW_OBSERVATION_COLUMNS, RAW_OBSERVATION_SCHEMA
 
 
 def read_observations_csv(spark: SparkSession, paths: str | Sequence[str],
@@ -16,7 +16,8 @@ def read_observations_csv(spark: SparkSession, paths: str | Sequence[str],
 
     The schema is declared, never inferred, and ``enforceSchema`` is off so a
     header in another order fails instead of silently shifting columns.  Every
-    field stays text; an empty field reads as NULL.  ``src_file`` is the file's
+    field stays text; an empty unquoted field reads as NULL and a quoted empty
+    field (``""``) as empty text, so both survive a round trip.  ``src_file`` is the file's
     name and ``landed_at`` its modification time, taken from the hidden
     ``_metadata`` column, so no extra listing pass is needed.
     """
@@ -24,6 +25,7 @@ def read_observations_csv(spark: SparkSession, paths: str | Sequence[str],
               .option("header", True)
               .option("enforceSchema", False)
               .option("escape", '"')
+              .option("nullValue", NULL_MARK)
               .option("mode", "FAILFAST"))
     if recursive:
         reader = reader.option("recursiveFileLookup", True)

@@ -8,7 +8,7 @@ grows monotonically with great-circle distance) exceeds ``c``.  That bound
 makes both operators exact:
 
 * k nearest: a station whose k-th candidate lies within chord ``c`` is final;
-  the rest retry on a grid twice as coarse, until the window spans the sphere.
+  the rest retry on a coarser grid, until the window spans the sphere.
 * proximity links: with ``c`` at least the chord of the link distance, every
   pair within the distance shares a window.
 """
@@ -58,39 +58,54 @@ def _window_pairs(probes: DataFrame, targets: DataFrame, size: float) -> DataFra
         chord.alias("chord"))
 
 
-def nearest_stations(points: DataFrame, k: int = 3, start_km: float = 100.0) -> DataFrame:
+def start_cell(n_points: int, k: int) -> float:
+    """A first grid size expecting a few times k stations per 27-cell window.
+
+    Cells meeting the unit sphere number about 4*pi/c^2, and a window covers
+    about nine of them, so c = sqrt(16*pi*k / (9*n)) puts some 4k stations in
+    a window when stations are spread evenly; clustered stations settle in the
+    first round anyway and sparse ones in the next.
+    """
+    import math
+
+    return min(2.0, math.sqrt(16.0 * math.pi * max(k, 1) / (9.0 * max(n_points, 1))))
+
+
+def nearest_stations(points: DataFrame, k: int = 3, start_km: float | None = None,
+                     growth: float = 4.0) -> DataFrame:
     """The k nearest other stations of each station by haversine distance.
 
     ``points`` has one row per station: station_id, latitude, longitude.
-    Ties in distance go to the smaller neighbour id.  Columns: station_id,
-    rank, neighbor_id, distance_km.  Each coarsening round runs only on the
-    stations not yet settled, and settled results are checkpointed.
+    Ties in distance (to a millimetre) go to the smaller neighbour id.
+    Columns: station_id, rank, neighbor_id, distance_km.  Each round runs
+    only on the stations not yet settled, on a grid ``growth`` times
+    coarser; the unsettled set is checkpointed between rounds, so lineage
+    stays one round deep.
     """
     pts = _on_sphere(points).cache()
-    size = chord_length(start_km)
+    size = chord_length(start_km) if start_km else start_cell(pts.count(), k)
     remaining = pts
     done = []
     while True:
         pairs = _window_pairs(remaining, pts, size)
-        w = Window.partitionBy("station_id").orderBy("distance_km", "neighbor_id")
-        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        w = Window.partitionBy("station_id").orderBy(F.round("distance_km", 6), "neighbor_id")
+        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).cache()
         covers_all = size >= 2.0
         stats = top.groupBy("station_id").agg(F.count(F.lit(1)).alias("found"),
                                               F.max("chord").alias("reach"))
         settled_ids = stats.where(
             F.lit(covers_all)
-            | ((F.col("found") == k) & (F.col("reach") <= F.lit(size * (1 - 1e-9)))))
-        settled = top.join(settled_ids.select("station_id"), "station_id", "left_semi") \
-            .select("station_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
-                    "distance_km").checkpoint()
-        done.append(settled)
+            | ((F.col("found") == k) & (F.col("reach") <= F.lit(size * (1 - 1e-9))))
+        ).select("station_id")
+        done.append(top.join(settled_ids, "station_id", "left_semi").select(
+            "station_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
+            "distance_km"))
         if covers_all:
             break
-        remaining = remaining.join(settled.select("station_id").distinct(), "station_id",
-                                   "left_anti").checkpoint()
+        remaining = remaining.join(settled_ids, "station_id", "left_anti").checkpoint()
         if remaining.isEmpty():
             break
-        size *= 2.0
+        size *= growth
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

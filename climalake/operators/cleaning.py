@@ -124,3 +124,27 @@ def quarantine_bad_observations(raw: DataFrame, prefix: str = DEFAULT_COUNTRY,
 
 def lake_columns(df: DataFrame) -> DataFrame:
     return df.select(*LAKE_COLUMNS)
+
+
+def latest_observations(raw: DataFrame, prefix: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The current value of every clean station, date and element: its latest delivery.
+
+    Corrections arrive as the same station, date and element in a later
+    file.  Each key keeps the row of the latest arrival (ties by file name,
+    then by value), found with a max over an ordered struct, which Spark
+    aggregates partially on every task, so a key delivered many times never
+    gathers its copies in one place.  ``copies`` counts every clean delivery
+    of the key and ``files`` the distinct files.
+    """
+    clean = raw.where(is_clean(prefix)).select(
+        "id", parsed_date().alias("date"), "element", "data_value", "m_flag", "s_flag",
+        "obs_time", "src_file", "landed_at")
+    last = F.max(F.struct("landed_at", "src_file", "data_value", "m_flag", "s_flag", "obs_time"))
+    g = clean.groupBy("id", "date", "element").agg(
+        last.alias("last"), F.count(F.lit(1)).alias("copies"),
+        F.countDistinct("src_file").alias("files"))
+    return g.select("id", "date", "element", F.col("last.data_value").alias("data_value"),
+                    F.col("last.m_flag").alias("m_flag"), F.col("last.s_flag").alias("s_flag"),
+                    F.col("last.obs_time").alias("obs_time"),
+                    F.col("last.src_file").alias("src_file"),
+                    F.col("last.landed_at").alias("landed_at"), "copies", "files")

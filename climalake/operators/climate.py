@@ -31,7 +31,7 @@ def join_location(daily: DataFrame, locations: DataFrame) -> DataFrame:
 def _measures(with_avg_snwd: bool):
     out = [
         (F.min("tmin").cast("decimal(11,0)") / 10).cast("decimal(7,2)").alias("tmin"),
-        rounded_mean("tavg", divisor=10, fraction_digits=4).alias("tavg"),
+        rounded_mean("tavg", divisor=10, fraction_digits=8).alias("tavg"),
         (F.max("tmax").cast("decimal(11,0)") / 10).cast("decimal(7,2)").alias("tmax"),
         rounded_mean("tmin", divisor=10).alias("avg_tmin"),
         rounded_mean("tmax", divisor=10).alias("avg_tmax"),
@@ -91,7 +91,7 @@ def station_monthly_climate(daily: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         rounded_mean("tmin", divisor=10).alias("mean_tmin"),
         rounded_mean("tmax", divisor=10).alias("mean_tmax"),
-        rounded_mean("tavg", divisor=10, fraction_digits=4).alias("mean_tavg"),
+        rounded_mean("tavg", divisor=10, fraction_digits=8).alias("mean_tavg"),
         (F.sum("prcp").cast("decimal(20,0)") / 10).cast("decimal(10,2)").alias("total_prcp"),
         F.max("snwd").cast("int").alias("max_snwd"),
     )
@@ -165,3 +165,20 @@ def monthly_anomalies(monthly: DataFrame, first_year: int = 1991,
         *LOCATION_KEYS, "year", "month", "avg_tmax",
         base.alias("baseline"),
     ).withColumn("anomaly", F.col("avg_tmax").cast("double") - F.col("baseline"))
+
+
+def monthly_normals(monthly: DataFrame, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
+    """Climate normals per location group and calendar month over a reference period.
+
+    From the stored monthly table: the number of years with a mean maximum,
+    the mean, lowest and highest of those monthly mean maxima, and the mean
+    monthly precipitation total.  A reusable baseline table for anomaly
+    charts.
+    """
+    m = monthly.where(F.col("year").between(first_year, last_year))
+    return m.groupBy(*LOCATION_KEYS, "month").agg(
+        F.count("avg_tmax").cast("int").alias("years"),
+        F.avg(F.col("avg_tmax").cast("double")).alias("normal_tmax"),
+        F.min("avg_tmax").alias("lowest_tmax"),
+        F.max("avg_tmax").alias("highest_tmax"),
+        F.avg(F.col("total_prcp").cast("double")).alias("normal_prcp"))

@@ -63,3 +63,8 @@ def station_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """District monthly mean maximum against its 1991-2020 average."""
     return ops.monthly_anomalies(monthly_climate(spark, base_dir))
+
+
+def district_monthly_normals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """1991-2020 monthly normals per district, from the monthly climate table."""
+    return ops.monthly_normals(monthly_climate(spark, base_dir))

@@ -25,12 +25,17 @@ def daily_completeness(daily: DataFrame, data_end: _dt.date = DATA_END) -> DataF
     ``days_in_year`` counts the year's days up to ``data_end`` (the last day
     the data can cover), so a partial final year is not penalised.
     """
-    y = F.year("obs_date")
-    g = daily.groupBy("station_id", y.alias("year")).agg(
-        F.countDistinct("obs_date").alias("days_any"),
-        F.countDistinct(F.when(F.col("tmax").isNotNull(), F.col("obs_date"))).alias("days_tmax"),
-        F.countDistinct(F.when(F.col("tmin").isNotNull(), F.col("obs_date"))).alias("days_tmin"),
-        F.countDistinct(F.when(F.col("prcp").isNotNull(), F.col("obs_date"))).alias("days_prcp"),
+    # One row per station-day first (repeated rows collapse map-side), then plain
+    # sums per year: no distinct aggregate has to expand the rows.
+    per_day = daily.groupBy("station_id", "obs_date").agg(
+        F.max(F.col("tmax").isNotNull().cast("int")).alias("has_tmax"),
+        F.max(F.col("tmin").isNotNull().cast("int")).alias("has_tmin"),
+        F.max(F.col("prcp").isNotNull().cast("int")).alias("has_prcp"))
+    g = per_day.groupBy("station_id", F.year("obs_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("days_any"),
+        F.sum("has_tmax").cast("bigint").alias("days_tmax"),
+        F.sum("has_tmin").cast("bigint").alias("days_tmin"),
+        F.sum("has_prcp").cast("bigint").alias("days_prcp"),
     )
     start = F.make_date("year", F.lit(1), F.lit(1))
     end = F.least(F.make_date("year", F.lit(12), F.lit(31)), F.lit(data_end))
@@ -69,11 +74,12 @@ def wet_day_frequency(daily: DataFrame, locations: DataFrame, wet_tenths: int =
 
 def snow_cover_days(daily: DataFrame) -> DataFrame:
     """Days with snow on the ground per station and winter season (July to June)."""
-    d = daily.where(F.col("snwd").isNotNull())
+    d = (daily.where(F.col("snwd").isNotNull())
+         .groupBy("station_id", "obs_date").agg(F.max("snwd").alias("snwd")))
     snowy = F.when(F.col("snwd") > 0, F.col("obs_date"))
     return d.groupBy("station_id", season_of("obs_date").alias("season")).agg(
-        F.countDistinct("obs_date").alias("snwd_days"),
-        F.countDistinct(snowy).alias("snow_days"),
+        F.count(F.lit(1)).alias("snwd_days"),
+        F.count(snowy).alias("snow_days"),
         F.min(snowy).alias("first_snow"), F.max(snowy).alias("last_snow"),
         F.max("snwd").cast("int").alias("max_snwd"))
 

@@ -37,7 +37,8 @@ def _cells(df: DataFrame, size: float) -> DataFrame:
             .withColumn("cz", F.floor(F.col("uz") / s)))
 
 
-def _window_pairs(probes: DataFrame, targets: DataFrame, size: float) -> DataFrame:
+def _window_pairs(probes: DataFrame, targets: DataFrame, size: float,
+                  keep_self: bool = False) -> DataFrame:
     """Pairs of (probe station, target station) whose cells are adjacent."""
     offs = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in _OFFSETS])
     p = _cells(probes, size).withColumn("o", F.explode(offs)).select(
@@ -49,7 +50,9 @@ def _window_pairs(probes: DataFrame, targets: DataFrame, size: float) -> DataFra
         F.col("station_id").alias("neighbor_id"), F.col("lat").alias("nlat"),
         F.col("lon").alias("nlon"), F.col("ux").alias("nux"), F.col("uy").alias("nuy"),
         F.col("uz").alias("nuz"), "cx", "cy", "cz")
-    pairs = p.join(t, ["cx", "cy", "cz"]).where(F.col("neighbor_id") != F.col("station_id"))
+    pairs = p.join(t, ["cx", "cy", "cz"])
+    if not keep_self:
+        pairs = pairs.where(F.col("neighbor_id") != F.col("station_id"))
     chord = F.sqrt(F.pow(F.col("ux") - F.col("nux"), 2) + F.pow(F.col("uy") - F.col("nuy"), 2)
                    + F.pow(F.col("uz") - F.col("nuz"), 2))
     return pairs.select(
@@ -58,6 +61,23 @@ def _window_pairs(probes: DataFrame, targets: DataFrame, size: float) -> DataFra
         chord.alias("chord"))
 
 
+def _smallest_ids_per_site(pts: DataFrame, n: int, salts: int = 64) -> DataFrame:
+    """The ``n`` smallest station ids at every distinct coordinate pair, ranked.
+
+    Two steps keep one crowded coordinate from landing in one task: the top
+    ``n`` per (coordinate, id-hash salt) first, then the top ``n`` of those at
+    most ``salts * n`` survivors per coordinate.
+    """
+    salt = F.pmod(F.xxhash64("station_id"), F.lit(salts))
+    first = (pts.withColumn("salt", salt)
+             .withColumn("r", F.row_number().over(
+                 Window.partitionBy("lat", "lon", "salt").orderBy("station_id")))
+             .where(F.col("r") <= n).drop("salt", "r"))
+    return (first.withColumn("site_rank", F.row_number().over(
+        Window.partitionBy("lat", "lon").orderBy("station_id")))
+        .where(F.col("site_rank") <= n))
+
+
 def start_cell(n_points: int, k: int) -> float:
     """A first grid size expecting a few times k stations per 27-cell window.
 
@@ -77,39 +97,59 @@ def nearest_stations(points: DataFrame, k: int = 3, start_km: float | None = Non
 
     ``points`` has one row per station: station_id, latitude, longitude.
     Ties in distance (to a millimetre) go to the smaller neighbour id.
-    Columns: station_id, rank, neighbor_id, distance_km.  Each round runs
-    only on the stations not yet settled, on a grid ``growth`` times
-    coarser; the unsettled set is checkpointed between rounds, so lineage
-    stays one round deep.
+    Columns: station_id, rank, neighbor_id, distance_km.
+
+    The search runs on sites (distinct coordinate pairs), not stations.
+    Stations sharing a site are equally far from every other point, so only a
+    site's k + 1 smallest ids can be anyone's neighbours (k for stations
+    elsewhere, one more for the site's own members, one of which is the
+    station itself); many stations at one coordinate therefore cost no more
+    than k + 1.  Each site finds its k + 1 nearest candidate stations (its own
+    members at distance zero included) on the grid; each round runs only on
+    the sites not yet settled, on a grid ``growth`` times coarser, with the
+    unsettled set checkpointed between rounds so lineage stays one round
+    deep.  Every station then takes its site's list without itself.
     """
-    pts = _on_sphere(points).cache()
-    size = chord_length(start_km) if start_km else start_cell(pts.count(), k)
-    remaining = pts
+    pts = _on_sphere(points)
+    need = k + 1
+    cand = _smallest_ids_per_site(pts, need).cache()
+    sites = cand.where(F.col("site_rank") == 1).drop("site_rank")
+    targets = cand.drop("site_rank")
+    size = chord_length(start_km) if start_km else start_cell(targets.count(), k)
+    remaining = sites
     done = []
     while True:
-        pairs = _window_pairs(remaining, pts, size)
+        pairs = _window_pairs(remaining, targets, size, keep_self=True)
         w = Window.partitionBy("station_id").orderBy(F.round("distance_km", 6), "neighbor_id")
-        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).cache()
+        top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
         covers_all = size >= 2.0
         stats = top.groupBy("station_id").agg(F.count(F.lit(1)).alias("found"),
                                               F.max("chord").alias("reach"))
-        settled_ids = stats.where(
+        settled = stats.where(
             F.lit(covers_all)
-            | ((F.col("found") == k) & (F.col("reach") <= F.lit(size * (1 - 1e-9))))
+            | ((F.col("found") == need) & (F.col("reach") <= F.lit(size * (1 - 1e-9))))
         ).select("station_id")
-        done.append(top.join(settled_ids, "station_id", "left_semi").select(
-            "station_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
-            "distance_km"))
+        done.append(top.join(settled, "station_id", "left_semi").select(
+            F.col("station_id").alias("site_id"), F.col("rank").alias("site_order"),
+            "neighbor_id", "distance_km"))
         if covers_all:
             break
-        remaining = remaining.join(settled_ids, "station_id", "left_anti").checkpoint()
+        remaining = remaining.join(settled, "station_id", "left_anti").checkpoint()
         if remaining.isEmpty():
             break
         size *= growth
-    out = done[0]
+    site_lists = done[0]
     for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+        site_lists = site_lists.unionByName(d)
+    # Every station meets its own site's list: at most k + 1 rows per station.
+    members = pts.join(sites.select(F.col("station_id").alias("site_id"), "lat", "lon"),
+                       ["lat", "lon"]).select("station_id", "site_id")
+    lists = (members.join(site_lists, "site_id")
+             .where(F.col("neighbor_id") != F.col("station_id")))
+    ranked = lists.withColumn("rank", F.row_number().over(
+        Window.partitionBy("station_id").orderBy("site_order")))
+    return ranked.where(F.col("rank") <= k).select(
+        "station_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance_km")
 
 
 def proximity_links(points: DataFrame, distance_km: float) -> DataFrame:

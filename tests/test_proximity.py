@@ -75,3 +75,22 @@ def test_groups_match_union_find(spark):
            for r in proximity_groups(_df(spark, pts), 25.0).collect()}
     assert got == want
     assert got["L000"] == ("L000", 6)
+
+
+def test_nearest_with_many_stations_at_one_coordinate(spark):
+    # Made-up stations: thirty at one coordinate, three at another, a few loners.
+    pts = [("S%03d" % i, 48.0, 11.0) for i in range(30)]
+    pts += [("D%d" % i, 48.05, 11.0) for i in range(3)]
+    pts += [("X001", 48.2, 11.3), ("X002", 47.5, 10.0), ("X003", -20.0, 50.0)]
+    got = {}
+    for r in nearest_stations(_df(spark, pts), 3).collect():
+        got.setdefault(r.station_id, []).append((r.rank, r.neighbor_id, r.distance_km))
+    assert set(got) == {p[0] for p in pts}
+    for sid, lat, lon in pts:
+        others = sorted(((_hav((lat, lon), (la, lo)), o) for o, la, lo in pts if o != sid),
+                        key=lambda t: (round(t[0], 6), t[1]))[:3]
+        mine = sorted(got[sid])
+        assert [m[1] for m in mine] == [o for _, o in others], sid
+        for (_, _, d), (dw, _) in zip(mine, others):
+            assert abs(d - dw) < 1e-6
+        assert [m[0] for m in mine] == [1, 2, 3]

@@ -12,8 +12,9 @@ Candidates never come as all pairs of a group:
 1. texts with equal shingle sets are one node, whatever their number;
 2. in each band bucket every node meets the bucket's smallest node only;
 3. where a bucket still spans several groups after that, its signatures are
-   compared block by block inside tasks, and only pairs of different groups
-   whose estimate reaches the cut come out.
+   compared block by block inside tasks.  Members that come near one of another
+   group get their texts, and the same blocks decide them on full sets; only
+   links that join two groups come out.
 
 So a link between two documents is missed only if they share none of 32 bands
 (chance 5e-6 at similarity 0.75) or the estimate errs by over four deviations.
@@ -26,9 +27,9 @@ every row is returned.  An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,12 +112,11 @@ def _meeting_first(members: DataFrame, nodes: DataFrame, cut: float) -> DataFram
             .where(estimated_similarity("sa", "sb") >= cut).select("a", "b"))
 
 
-def _meeting_across(members: DataFrame, nodes: DataFrame, labels: DataFrame,
-                    cut: float, threshold: float) -> DataFrame:
-    """Pairs of different groups that share a bucket and reach the cut.
+def _mixed_blocks(members: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that span several groups, dealt into pairs of blocks.
 
-    A bucket is dealt into blocks by node, and a task compares two blocks at a
-    time, so a large bucket spreads over many tasks.
+    A bucket's members fall into blocks by id, and each pair of blocks is one
+    ``unit`` of work, so a large bucket spreads over many tasks.
     """
     grouped = members.join(labels, "id")
     mixed = (grouped.groupBy("key")
@@ -124,42 +124,111 @@ def _meeting_across(members: DataFrame, nodes: DataFrame, labels: DataFrame,
                   F.count(F.lit(1)).alias("n"))
              .where("lo < hi")
              .select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    dealt = (grouped.join(mixed, "key")
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .join(nodes.select("id", "signature", "n_shingles"), "id")
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", F.least("block", "other").alias("lo"),
-                     F.greatest("block", "other").alias("hi"),
-                     "block", "id", "label", "n_shingles", "signature"))
+    return (grouped.join(mixed, "key")
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .join(nodes.select("id", "signature", "bands", "n_shingles"), "id")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
+                    .alias("unit"),
+                    "key", (F.col("block") <= F.col("other")).alias("left"),
+                    (F.col("block") >= F.col("other")).alias("right"),
+                    "id", "label", "n_shingles", "signature", "bands"))
+
+
+def _by_unit(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("unit").sortWithinPartitions("unit", "id")
+
+
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of whole units from batches sorted by unit."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        unit = batch["unit"].to_numpy()
+        last = int(np.searchsorted(unit, unit[-1])) if len(unit) else 0
+        if last:
+            yield batch.slice(0, last)
+        rest = batch.slice(last)
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
+def _near_pairs(batch: pa.RecordBatch, cut: float, threshold: float) -> Iterator[tuple]:
+    """For each row, the later rows of its unit and another group that come near it.
+
+    A pair that shares several bands comes near in the first of them only.
+    """
+    wide = lambda name, n: np.asarray(batch[name].flatten()).reshape(-1, n)
+    signature, bands = wide("signature", MINIMA // LANES).view(np.uint64), wide("bands", BANDS)
+    unit, key, ids, labels, sizes = (batch[c].to_numpy() for c in (
+        "unit", "key", "id", "label", "n_shingles"))
+    left, right = (batch[c].to_numpy(zero_copy_only=False) for c in ("left", "right"))
+    ends = np.searchsorted(unit, unit, side="right")
     ones = np.uint64(int("1" * LANES, 16))
     most = MINIMA * (1 - 2.0 ** -BITS) * (1 - cut)
-
-    def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        left, right = pair[pair.block == pair.lo], pair[pair.block == pair.hi]
-        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
-        if left.empty or right.empty:
-            return found[0]
-        a, b = (np.stack(side.signature.to_numpy()).astype(np.int64).view(np.uint64)
-                for side in (left, right))
-        sizes, ids, groups = (right[c].to_numpy() for c in ("n_shingles", "id", "label"))
-        for row, own, group, size in zip(a, left.id, left.label, left.n_shingles):
-            near = np.flatnonzero((groups != group) & (sizes >= threshold * size)
-                                  & (size >= threshold * sizes))
-            x = b[near] ^ row
-            x |= x >> np.uint64(2)
-            x |= x >> np.uint64(1)
-            close = near[np.bitwise_count(x & ones).sum(1) <= most]
-            found.append(pd.DataFrame({"a": np.minimum(ids[close], own),
-                                       "b": np.maximum(ids[close], own)}))
-        return pd.concat(found).drop_duplicates()
-
-    return (dealt.groupBy("key", "lo", "hi").applyInPandas(compare, "a long, b long").distinct())
+    for row in range(len(unit)):
+        others = slice(row + 1, ends[row])
+        near = row + 1 + np.flatnonzero(
+            (labels[others] != labels[row]) & (sizes[others] >= threshold * sizes[row])
+            & (threshold * sizes[others] <= sizes[row])
+            & (left[row] & right[others] | right[row] & left[others]))
+        if not len(near):
+            continue
+        x = signature[near] ^ signature[row]
+        x |= x >> np.uint64(2)
+        x |= x >> np.uint64(1)
+        near = near[np.bitwise_count(x & ones).sum(1) <= most]
+        if len(near):
+            shared = bands[near] == bands[row]
+            near = near[bands[row][shared.argmax(1)] == key[row]]
+        if len(near):
+            yield row, near
+
+
+def _links_across(blocks: DataFrame, texts: DataFrame, cut: float, threshold: float) -> DataFrame:
+    """Links between groups inside mixed buckets, decided on full shingle sets."""
+    def come_near(batches):
+        for batch in _units(batches):
+            keep = np.zeros(batch.num_rows, bool)
+            for row, near in _near_pairs(batch, cut, threshold):
+                keep[row] = True
+                keep[near] = True
+            yield batch.filter(pa.array(keep))
+
+    def link(batches):
+        for batch in _units(batches):
+            sets = shingle_sets(batch["text"])
+            ids, group = batch["id"].to_numpy(), batch["label"].to_numpy().copy()
+            found = []
+            for row, near in _near_pairs(batch, cut, threshold):
+                near = near[group[near] != group[row]]
+                if not len(near):
+                    continue
+                sizes = np.array([len(sets[other]) for other in near])
+                joined = np.concatenate([sets[other] for other in near])
+                at = np.minimum(np.searchsorted(sets[row], joined), len(sets[row]) - 1)
+                both = np.add.reduceat((sets[row][at] == joined).astype(np.int64),
+                                       np.cumsum(sizes) - sizes)
+                alike = reaches(both, len(sets[row]), sizes, threshold)
+                for other in near[alike]:
+                    if group[other] != group[row]:
+                        found.append((ids[row], ids[other]))
+                        group[group == group[other]] = group[row]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)],
+                names=["a", "b"])
+
+    near = _by_unit(blocks).mapInArrow(come_near, blocks.schema)
+    return _by_unit(near.join(texts, "id")).mapInArrow(link, "a long, b long").distinct()
+
+
+def reaches(both, one, other, threshold: float):
+    """Whether sets of sizes ``one`` and ``other`` with ``both`` in common are similar enough."""
+    return 100 * both >= round(threshold * 100) * (one + other - both)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those pairs whose full shingle sets reach ``threshold`` (intersection over union)."""
-    per_cent = round(threshold * 100)
-
     def decide(batches):
         known = (None, None)
         for batch in batches:
@@ -170,7 +239,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
                     if known[0] != a:
                         known = (a, shingle_sets(pa.array([one.as_py()], pa.string()))[0])
                     both = len(np.intersect1d(known[1], other, assume_unique=True))
-                    keep.append(100 * both >= per_cent * (len(known[1]) + len(other) - both))
+                    keep.append(reaches(both, len(known[1]), len(other), threshold))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return (pairs.join(texts.toDF("b", "tb"), "b").join(texts.toDF("a", "ta"), "a")
@@ -208,8 +277,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
 
     first = stored(confirmed(_meeting_first(shared, nodes, cut), texts, threshold), "links")
     labels = connected_components(involved, first)
-    across = _meeting_across(shared, nodes, labels, cut, threshold)
-    second = stored(confirmed(across, texts, threshold), "links-across")
+    second = stored(_links_across(_mixed_blocks(shared, nodes, labels), texts, cut, threshold),
+                    "links-across")
     if not second.isEmpty():
         joined = labels.withColumnRenamed("id", "a").join(second, "a").select(
             F.col("label").alias("a"), "b")

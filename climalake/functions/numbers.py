@@ -28,27 +28,28 @@ def tenths(col: Column | str, scale: str = "decimal(12,1)") -> Column:
     return (_c(col).cast("decimal(11,0)") / F.lit(10)).cast(scale)
 
 
+def rounded_quotient(total: Column, n: Column, scale: int, out: str = "decimal(7,2)") -> Column:
+    """``total / (n * scale)`` rounded once, half away from zero, to two decimals; NULL if n is 0."""
+    total, n = total.cast("decimal(38,0)"), n.cast("decimal(38,0)")
+    den = n * F.lit(scale).cast("decimal(38,0)")
+    shifted = F.abs(total) * F.lit(200) + den
+    whole = ((shifted - shifted % (den * F.lit(2))) / (den * F.lit(2))).cast("decimal(38,0)")
+    signed = F.when(total < 0, -whole).otherwise(whole)
+    return F.when(n > 0, (signed.cast("decimal(38,0)") / F.lit(100)).cast(out))
+
+
+def in_parts(col: Column | str, parts: int) -> Column:
+    """A double as a whole number of 1/``parts``."""
+    return F.rint(_c(col) * F.lit(parts)).cast("decimal(38,0)")
+
+
 def rounded_mean(col: Column | str, divisor: int = 1, out: str = "decimal(7,2)",
-                 fraction_digits: int = 0) -> Column:
+                 parts: int = 1) -> Column:
     """Aggregate: mean of ``col / divisor`` rounded once, half away from zero, to two decimals.
 
-    The mean is computed from an exact integer sum and count, so no intermediate
-    rounding happens.  ``fraction_digits`` lets a column with a fixed number of
-    decimals (such as a mean temperature stored as a double) be scaled to an
-    integer first.  A group without non-NULL values gives NULL.
+    The mean is computed from an exact integer sum and count.  A column of
+    doubles needs ``parts``: its values are multiples of 1/``parts``.  A group
+    without values gives NULL.
     """
-    c = _c(col)
-    if fraction_digits:
-        c = F.round(c * F.lit(10 ** fraction_digits)).cast("decimal(38,0)")
-    else:
-        c = c.cast("decimal(38,0)")
-    total = F.sum(c)
-    n = F.count(c).cast("decimal(38,0)")
-    scale = F.lit(divisor * 10 ** fraction_digits).cast("decimal(38,0)")
-    # value * 100 = 100 * total / (scale * n); round half away from zero in integers.
-    num = F.abs(total) * F.lit(200)
-    den = scale * n * F.lit(2)
-    shifted = num + scale * n
-    q = ((shifted - shifted % den) / den).cast("decimal(38,0)")
-    signed = F.when(total < 0, -q).otherwise(q)
-    return F.when(n > 0, (signed.cast("decimal(38,0)") / F.lit(100)).cast(out))
+    c = _c(col) if parts == 1 else in_parts(col, parts)
+    return rounded_quotient(F.sum(c), F.count(c), divisor * parts, out)

@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climalake.functions.numbers import rounded_mean, tenths
+from climalake.functions.numbers import in_parts, rounded_mean, rounded_quotient, tenths
 
 LOCATION_KEYS = ["region", "region_lat", "region_lon", "city"]
+# A daily mean is a sum of whole tenths over its number of reports.  Every fraction with up to
+# 16 reports, or of up to four decimals, is a whole number of these parts.
+TAVG_PARTS = 720_720_000
 
 
 def join_location(daily: DataFrame, locations: DataFrame) -> DataFrame:
@@ -28,19 +31,34 @@ def join_location(daily: DataFrame, locations: DataFrame) -> DataFrame:
     return daily.join(locations, "station_id", "inner")
 
 
-def _measures(with_avg_snwd: bool):
-    out = [
+def _by_station(daily: DataFrame, **period) -> DataFrame:
+    """Extremes, sums and counts per station and period, from which groups are made up.
+
+    Rows are summed before they meet the locations, so the join sees a row per
+    station and period, and a station with many rows is spread over all tasks.
+    """
+    measures = {"tmin": F.col("tmin"), "tmax": F.col("tmax"), "prcp": F.col("prcp"),
+                "snwd": F.col("snwd"), "tavg": in_parts("tavg", TAVG_PARTS)}
+    return daily.groupBy("station_id", *(c.alias(name) for name, c in period.items())).agg(
+        F.min("tmin").alias("tmin"), F.max("tmax").alias("tmax"), F.max("snwd").alias("snwd"),
+        *(F.sum(c).alias("sum_" + name) for name, c in measures.items()),
+        *(F.count(c).alias("n_" + name) for name, c in measures.items()))
+
+
+def _mean(name: str, scale: int = 10, out: str = "decimal(7,2)"):
+    return rounded_quotient(F.sum("sum_" + name), F.sum("n_" + name), scale, out)
+
+
+def _measures():
+    return [
         (F.min("tmin").cast("decimal(11,0)") / 10).cast("decimal(7,2)").alias("tmin"),
-        rounded_mean("tavg", divisor=10, fraction_digits=8).alias("tavg"),
+        _mean("tavg", 10 * TAVG_PARTS).alias("tavg"),
         (F.max("tmax").cast("decimal(11,0)") / 10).cast("decimal(7,2)").alias("tmax"),
-        rounded_mean("tmin", divisor=10).alias("avg_tmin"),
-        rounded_mean("tmax", divisor=10).alias("avg_tmax"),
-        (F.sum("prcp").cast("decimal(20,0)") / 10).cast("decimal(10,2)").alias("total_prcp"),
+        _mean("tmin").alias("avg_tmin"),
+        _mean("tmax").alias("avg_tmax"),
+        (F.sum("sum_prcp").cast("decimal(20,0)") / 10).cast("decimal(10,2)").alias("total_prcp"),
         F.max("snwd").cast("decimal(10,2)").alias("max_snowd"),
     ]
-    if with_avg_snwd:
-        out.append(rounded_mean("snwd", divisor=1, out="decimal(10,2)").alias("avg_snowd"))
-    return out
 
 
 def monthly_climate(daily: DataFrame, locations: DataFrame) -> DataFrame:
@@ -50,17 +68,15 @@ def monthly_climate(daily: DataFrame, locations: DataFrame) -> DataFrame:
     ``total_prcp`` adds up all stations of the group, so it is a station-sum,
     not a rainfall depth.
     """
-    j = join_location(daily, locations)
-    return (j.groupBy(*LOCATION_KEYS, F.year("obs_date").alias("year"),
-                      F.month("obs_date").alias("month"))
-            .agg(*_measures(True)))
+    months = _by_station(daily, year=F.year("obs_date"), month=F.month("obs_date"))
+    return (join_location(months, locations).groupBy(*LOCATION_KEYS, "year", "month")
+            .agg(*_measures(), _mean("snwd", 1, "decimal(10,2)").alias("avg_snowd")))
 
 
 def yearly_climate(daily: DataFrame, locations: DataFrame) -> DataFrame:
-    """The same measures per location group and year, from daily rows directly."""
-    j = join_location(daily, locations)
-    return (j.groupBy(*LOCATION_KEYS, F.year("obs_date").alias("year"))
-            .agg(*_measures(False)))
+    """The same measures, without the mean snow depth, per location group and year."""
+    years = _by_station(daily, year=F.year("obs_date"))
+    return join_location(years, locations).groupBy(*LOCATION_KEYS, "year").agg(*_measures())
 
 
 def yesterday_weather(daily: DataFrame, stations: DataFrame, as_of) -> DataFrame:
@@ -91,7 +107,7 @@ def station_monthly_climate(daily: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         rounded_mean("tmin", divisor=10).alias("mean_tmin"),
         rounded_mean("tmax", divisor=10).alias("mean_tmax"),
-        rounded_mean("tavg", divisor=10, fraction_digits=8).alias("mean_tavg"),
+        rounded_mean("tavg", divisor=10, parts=TAVG_PARTS).alias("mean_tavg"),
         (F.sum("prcp").cast("decimal(20,0)") / 10).cast("decimal(10,2)").alias("total_prcp"),
         F.max("snwd").cast("int").alias("max_snwd"),
     )

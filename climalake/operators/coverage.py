@@ -78,7 +78,7 @@ def top_regions(peaks: DataFrame, k: int = 50) -> DataFrame:
 def decade_snapshots(decade_counts: DataFrame, top: DataFrame) -> DataFrame:
     """Tenth-year counts of the top regions; the NULL region never matches."""
     names = top.select("region").where(F.col("region").isNotNull())
-    return decade_counts.join(F.broadcast(names), "region", "left_semi")
+    return decade_counts.join(names, "region", "left_semi")
 
 
 def stations_by_year(counts: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def station_heatmap(counts: DataFrame, regions: Sequence[str] | DataFrame | None
     if regions is None:
         regions = default_heatmap_regions(counts)
     if isinstance(regions, DataFrame):
-        c = c.join(F.broadcast(regions.select("region")), "region", "left_semi")
+        c = c.join(regions.select("region"), "region", "left_semi")
     else:
         c = c.where(F.col("region").isin(list(regions)))
     return (c.groupBy("year", "region").agg(F.max("station_count").alias("station_count"))

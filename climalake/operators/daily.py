@@ -19,17 +19,18 @@ def pivot_daily(staged: DataFrame) -> DataFrame:
 
     Repeated reports of an element resolve by the least TMIN, the greatest
     TMAX, PRCP, SNWD and MDPR, and the mean of all TAVG reports (each report
-    counts, so a repeat weighs twice).  A missing element gives NULL.  The
+    counts, so a repeat weighs twice).  A missing element gives NULL, and so does
+    a value that no 32-bit integer holds.  The
     pivot is a single hash aggregate with conditional aggregates, so Spark
     combines map-side before the shuffle on (station_id, obs_date).
     """
     return (staged.groupBy(*DAILY_KEYS).agg(
-        F.min(_value_of("TMIN")).cast("int").alias("tmin"),
-        F.max(_value_of("TMAX")).cast("int").alias("tmax"),
+        F.min(_value_of("TMIN")).try_cast("int").alias("tmin"),
+        F.max(_value_of("TMAX")).try_cast("int").alias("tmax"),
         F.avg(_value_of("TAVG")).cast("double").alias("tavg"),
-        F.max(_value_of("PRCP")).cast("int").alias("prcp"),
-        F.max(_value_of("SNWD")).cast("int").alias("snwd"),
-        F.max(_value_of("MDPR")).cast("int").alias("mdpr"),
+        F.max(_value_of("PRCP")).try_cast("int").alias("prcp"),
+        F.max(_value_of("SNWD")).try_cast("int").alias("snwd"),
+        F.max(_value_of("MDPR")).try_cast("int").alias("mdpr"),
     ))
 
 

@@ -96,7 +96,7 @@ def nearest_stations(points: DataFrame, k: int = 3, start_km: float | None = Non
     """The k nearest other stations of each station by haversine distance.
 
     ``points`` has one row per station: station_id, latitude, longitude.
-    Ties in distance (to a millimetre) go to the smaller neighbour id.
+    Ties in distance go to the smaller neighbour id.
     Columns: station_id, rank, neighbor_id, distance_km.
 
     The search runs on sites (distinct coordinate pairs), not stations.
@@ -120,7 +120,7 @@ def nearest_stations(points: DataFrame, k: int = 3, start_km: float | None = Non
     done = []
     while True:
         pairs = _window_pairs(remaining, targets, size, keep_self=True)
-        w = Window.partitionBy("station_id").orderBy(F.round("distance_km", 6), "neighbor_id")
+        w = Window.partitionBy("station_id").orderBy("distance_km", "neighbor_id")
         top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
         covers_all = size >= 2.0
         stats = top.groupBy("station_id").agg(F.count(F.lit(1)).alias("found"),

@@ -47,7 +47,7 @@ def element_station_counts(staged: DataFrame, glossary: DataFrame) -> DataFrame:
     g = staged.groupBy(F.year("obs_date").alias("year"), "element").agg(
         F.countDistinct("station_id").alias("stations"), F.count(F.lit(1)).alias("rows"))
     d = glossary.select(F.col("element_code").alias("element"), "description")
-    return g.join(F.broadcast(d), "element", "left").select(
+    return g.join(d, "element", "left").select(
         "year", "element", "description", "stations", "rows")
 
 
@@ -61,11 +61,15 @@ def orphan_observations(lake: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def duplicate_observation_report(lake_with_source: DataFrame) -> DataFrame:
-    """Station, date and element keys reported more than once, and whether copies disagree."""
+    """Station, date and element keys reported more than once, and whether copies disagree.
+
+    The sets hold one entry per delivery of a key, and unlike distinct counts
+    they need no extra copy of every row.
+    """
     return (lake_with_source.groupBy("id", "date", "element").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("data_value").alias("distinct_values"),
-        F.countDistinct("src_file").alias("files"))
+        F.size(F.collect_set("data_value")).cast("long").alias("distinct_values"),
+        F.size(F.collect_set("src_file")).cast("long").alias("files"))
         .where(F.col("copies") >= 2))
 
 

@@ -15,9 +15,8 @@ a latitude band followed by an even-odd ray-crossing count:
    holes) means the interior; a point on any edge or vertex is never inside.
 
 The banding is exact: a horizontal ray only meets edges spanning its latitude,
-and those are all listed in its band.  Boundaries are a bounded dimension, so
-the banded edge table is broadcast after its size is checked, and the points
-(which grow with the data) are never shuffled for the join.
+and those are all listed in its band.  Which side of a join is sent to every
+task is left to adaptive execution, which knows the measured sizes.
 """
 
 from __future__ import annotations
@@ -28,8 +27,6 @@ from pyspark.sql import functions as F
 from climalake.schemas import DISTRICT_LAYER, REGION_LAYER
 
 DEFAULT_BAND_DEGREES = 0.5
-# Broadcast the banded edge table only below this many rows.
-MAX_BROADCAST_EDGES = 5_000_000
 
 
 def ring_edges(vertices: DataFrame) -> DataFrame:
@@ -85,22 +82,11 @@ def banded_edges(vertices: DataFrame, band_degrees: float = DEFAULT_BAND_DEGREES
         "band", F.explode(F.sequence(F.floor(F.col("ymin") / b), F.floor(F.col("ymax") / b))))
 
 
-def prepared_edges(vertices: DataFrame, band_degrees: float = DEFAULT_BAND_DEGREES,
-                   max_broadcast_rows: int = MAX_BROADCAST_EDGES) -> DataFrame:
-    """Banded edges of every layer, cached, and broadcast only when their count is in bound.
-
-    Boundaries are a fixed dimension, so the count is a small action; above
-    the bound the join falls back to a shuffle on the band key.
-    """
-    edges = banded_edges(vertices, band_degrees).cache()
-    return F.broadcast(edges) if edges.count() <= max_broadcast_rows else edges
-
-
 def points_in_polygons(points: DataFrame, edges: DataFrame,
                        band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
     """Containment matches of distinct points (columns x, y) in the features of ``edges``.
 
-    ``edges`` comes from :func:`prepared_edges` (or :func:`banded_edges`).
+    ``edges`` comes from :func:`banded_edges`.
     Returns one row per (x, y, layer, feature_id) where the point lies in the
     interior of some polygon part of the feature.  Points with a NULL
     coordinate match nothing.
@@ -153,9 +139,9 @@ def _attach(stations: DataFrame, matches: DataFrame, cols) -> DataFrame:
 def layer_matches(stations: DataFrame, vertices: DataFrame,
                   band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
     """Named containment matches of the stations' distinct points, for every layer."""
-    edges = prepared_edges(vertices, band_degrees)
+    edges = banded_edges(vertices, band_degrees)
     m = points_in_polygons(station_points(stations), edges, band_degrees)
-    return m.join(F.broadcast(feature_names(vertices)), ["layer", "feature_id"])
+    return m.join(feature_names(vertices), ["layer", "feature_id"])
 
 
 def spatial_join_within(stations: DataFrame, vertices: DataFrame, layer: str,
@@ -196,7 +182,7 @@ def locate_stations(stations: DataFrame, vertices: DataFrame,
     centroids = polygon_centroids(vertices.where(F.col("layer") == REGION_LAYER)) \
         .select("feature_id", "region_lat", "region_lon")
     regions = matches.where(F.col("layer") == REGION_LAYER) \
-        .join(F.broadcast(centroids), "feature_id", "left")
+        .join(centroids, "feature_id", "left")
     districts = matches.where(F.col("layer") == DISTRICT_LAYER)
     s = _with_point(stations.select("station_id", "latitude", "longitude"))
     s = _attach(s, regions, [F.col("name").alias("region"), "region_lat", "region_lon"])

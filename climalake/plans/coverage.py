@@ -15,8 +15,8 @@ from climalake.operators import coverage as ops
 from climalake.plans import inputs
 
 
-def refreshed_station_years(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct (station_id, obs_date-year) pairs of the fully refreshed table.
+def reported_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(station_id, obs_date-year) of every reported value of the fully refreshed table.
 
     Returned with an ``obs_date`` column (the first of January of the year) so
     it plugs into operators that take daily rows.
@@ -25,8 +25,13 @@ def refreshed_station_years(spark: SparkSession, base_dir: str) -> DataFrame:
         "station_id", F.year("obs_date").alias("y"))
     fresh = inputs.staged_rows(spark, base_dir).select(
         "station_id", F.year("obs_date").alias("y"))
-    return (snap.unionByName(fresh).distinct()
-            .select("station_id", F.make_date("y", F.lit(1), F.lit(1)).alias("obs_date")))
+    return snap.unionByName(fresh).select(
+        "station_id", F.make_date("y", F.lit(1), F.lit(1)).alias("obs_date"))
+
+
+def refreshed_station_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct rows of :func:`reported_years`."""
+    return reported_years(spark, base_dir).distinct()
 
 
 def _counts(spark: SparkSession, base_dir: str, country: str | None = None) -> DataFrame:
@@ -43,7 +48,7 @@ def region_year_station_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_region_year_station_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct stations per region and year (HyperLogLog++)."""
     label = inputs.country_label(spark, base_dir)
-    return ops.approx_region_year_station_counts(refreshed_station_years(spark, base_dir),
+    return ops.approx_region_year_station_counts(reported_years(spark, base_dir),
                                                  inputs.station_locations(spark, base_dir),
                                                  label)
 

@@ -12,12 +12,12 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalake.functions.dates import file_year
 from climalake.operators import climate, coverage
-from climalake.operators.cleaning import drop_reason, parsed_date
+from climalake.operators.cleaning import DROP_REASONS, clean_observations, drop_reason
 from climalake.operators.reports import LAKE_COLUMN_COUNT
 from climalake.plans import inputs
 from climalake.plans.daily import (
@@ -26,7 +26,8 @@ from climalake.plans.daily import (
     refresh_recent_job,
     seed_daily_table,
 )
-from climalake.schemas import DEFAULT_COUNTRY, LAKE_COLUMNS
+from climalake.plans.stations import stored_locations
+from climalake.schemas import DEFAULT_COUNTRY, LAKE_SCHEMA
 from climalake.sources.daily_table import read_daily_table
 from climalake.sources.lake import scan_lake, write_lake_year
 from climalake.sources.sinks import materialize, publish_view, read_typed_csv, write_csv
@@ -37,43 +38,46 @@ QUALITY_DIR = "_quality"
 
 # ------------------------------------------------------------------ ingest
 
+def quality_figures(raw: DataFrame, prefix: str = DEFAULT_COUNTRY) -> dict[int, dict]:
+    """Per file year: rows read, kept, and dropped for each reason."""
+    rows = raw.select(file_year("src_file").alias("year"), drop_reason(prefix).alias("reason"))
+    counts = [F.count_if(F.col("reason") == r).alias(r) for r in DROP_REASONS]
+    figures = rows.groupBy("year").agg(F.count(F.lit(1)).alias("rows_read"),
+                                       F.count_if(F.col("reason").isNull()).alias("kept"), *counts)
+    # One row for each calendar year.
+    return {r["year"]: r.asDict() for r in figures.collect()}
+
+
+def _publish_year(spark: SparkSession, clean: DataFrame, lake_path: str, year: int,
+                  figures: dict[int, dict]) -> dict:
+    """Replace a year of the lake, then store its quality report, which marks it as done.
+
+    A year of which no row was read has a report of zeros.
+    """
+    write_lake_year(clean, lake_path, year)
+    report = {"rule": "ColumnCount > 0", "column_count": LAKE_COLUMN_COUNT,
+              "passed": LAKE_COLUMN_COUNT > 0,
+              **dict.fromkeys(["rows_read", "kept", *DROP_REASONS], 0), **figures.get(year, {})}
+    report["year"] = year
+    columns = ["rows_read", "kept", *DROP_REASONS]
+    schema = "rule string, column_count int, passed boolean, " + ", ".join(
+        c + " bigint" for c in columns)
+    row = tuple(report[c] for c in ["rule", "column_count", "passed", *columns])
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(
+        "{0}/{1}/year={2}".format(lake_path.rstrip("/"), QUALITY_DIR, year))
+    return report
+
+
 def ingest_year_job(spark: SparkSession, raw: DataFrame, lake_path: str, year: int,
                     prefix: str = DEFAULT_COUNTRY) -> dict:
     """Clean one year's delivered rows and replace that year in the lake.
 
-    ``raw`` holds the rows of the year's file.  The quality figures (rows
-    read, kept, dropped per reason, and the column-count rule) are gathered
-    with ``observe`` while the write runs, so the data is read once.  They
-    are stored beside the lake under ``_quality/year=Y`` and never block the
-    write.
+    ``raw`` holds the rows of the year's file, or none if it was not delivered.
+    The quality figures are stored beside the lake under ``_quality/year=Y``
+    and never block the write.
     """
-    obs = Observation("ingest_%d" % year)
-    tagged = raw.withColumn("_reason", drop_reason(prefix))
-    tagged = tagged.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("_reason").isNull()).alias("kept"),
-        F.count_if(F.col("_reason") == "other_country").alias("other_country"),
-        F.count_if(F.col("_reason") == "flagged").alias("flagged"),
-        F.count_if(F.col("_reason") == "bad_date").alias("bad_date"),
-        F.count_if(F.col("_reason") == "wrong_year").alias("wrong_year"),
-    )
-    clean = tagged.where(F.col("_reason").isNull()).select(
-        "id", parsed_date().alias("date"), file_year("src_file").alias("year"), "element",
-        "data_value", "m_flag", "s_flag", "obs_time")
-    write_lake_year(clean.select(*LAKE_COLUMNS), lake_path, year)
-    m = {k: int(v) for k, v in obs.get.items()}
-    m["year"] = int(year)
-    m["column_count"] = LAKE_COLUMN_COUNT
-    m["passed"] = LAKE_COLUMN_COUNT > 0
-    report = spark.createDataFrame(
-        [(m["year"], "ColumnCount > 0", m["column_count"], m["passed"], m["rows_read"],
-          m["kept"], m["other_country"], m["flagged"], m["bad_date"], m["wrong_year"])],
-        "year int, rule string, column_count int, passed boolean, rows_read bigint, "
-        "kept bigint, other_country bigint, flagged bigint, bad_date bigint, wrong_year bigint")
-    report.drop("year").coalesce(1).write.mode("overwrite").parquet(
-        "{0}/{1}/year={2}".format(lake_path.rstrip("/"), QUALITY_DIR, int(year)))
-    return m
+    return _publish_year(spark, clean_observations(raw, prefix), lake_path, int(year),
+                         quality_figures(raw, prefix))
 
 
 def completed_years(spark: SparkSession, lake_path: str) -> set[int]:
@@ -94,24 +98,26 @@ def backfill_years_job(spark: SparkSession, raw: DataFrame, lake_path: str, firs
                        parallel: int = 4) -> list[dict]:
     """Ingest the yearly files of ``first..last``, each row only in its own file's year.
 
-    Years run as independent jobs, ``parallel`` at a time (Spark schedules
-    concurrent jobs of one application side by side).  Each year replaces its
-    own lake folder as a whole, so rerunning any subset is safe; with
-    ``resume`` the years whose quality report exists are skipped, which
-    continues an interrupted backfill without redoing finished years.
+    The files are read once and their clean rows staged by year.  Years are then
+    published from there, ``parallel`` at a time.  Each replaces its own lake
+    folder as a whole, so rerunning any subset is safe; with ``resume`` the
+    years whose quality report exists are skipped, which continues an
+    interrupted backfill without redoing finished years.
     """
     years = list(range(int(first), int(last) + 1))
     if resume:
         done = completed_years(spark, lake_path)
         years = [y for y in years if y not in done]
-    yearly = raw.where(F.col("src_file").rlike(r"^[0-9]{4}\.csv$"))
-
-    def run(y: int) -> dict:
-        rows = yearly.where(F.col("src_file") == "%d.csv" % y)
-        return ingest_year_job(spark, rows, lake_path, y, prefix)
+    yearly = raw.where(F.col("src_file").isin(["%04d.csv" % y for y in years]))
+    figures = quality_figures(yearly, prefix)
+    staging = new_folder(spark, "backfill-staging")
+    (clean_observations(yearly, prefix).hint("rebalance", "year")
+     .write.partitionBy("year").parquet(staging))
+    staged = spark.read.schema(LAKE_SCHEMA).parquet(staging)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return list(pool.map(run, years))
+        return list(pool.map(
+            lambda year: _publish_year(spark, staged, lake_path, year, figures), years))
 
 
 # ---------------------------------------------------------------- metadata
@@ -141,7 +147,7 @@ def load_station_metadata_job(spark: SparkSession, station_lines: DataFrame,
         base = "{0}/{1}".format(out_dir.rstrip("/"), name)
         materialize(df, base + "/table")
         stored = spark.read.parquet(base + "/table")
-        write_csv(stored, base + "/csv", single_file=True)
+        write_csv(stored, base + "/csv")
         back = read_typed_csv(spark, base + "/csv", stored.schema)
         counts.append((name, back.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -251,19 +257,20 @@ def _recent_daily(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
 def rebuild_climate_tables(spark: SparkSession, base_dir: str,
                            as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the climate tables from the refreshed daily rows; returns row counts."""
+    out = new_folder(spark, "climate")
     return rebuild_climate_tables_job(
-        spark, inputs.refreshed_daily(spark, base_dir), inputs.station_locations(spark, base_dir),
-        inputs.station_rows(spark, base_dir), _recent_daily(spark, base_dir, as_of),
-        new_folder(spark, "climate"), as_of)
+        spark, inputs.refreshed_daily(spark, base_dir), stored_locations(spark, base_dir, out),
+        inputs.station_rows(spark, base_dir), _recent_daily(spark, base_dir, as_of), out, as_of)
 
 
 def rebuild_coverage_tables(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:
     """Rebuild the coverage tables from the refreshed daily keys; returns row counts."""
     from climalake.plans.coverage import refreshed_station_years
 
+    out = new_folder(spark, "coverage")
     return rebuild_coverage_tables_job(
-        spark, refreshed_station_years(spark, base_dir), inputs.station_locations(spark, base_dir),
-        inputs.country_label(spark, base_dir), new_folder(spark, "coverage"), k)
+        spark, refreshed_station_years(spark, base_dir), stored_locations(spark, base_dir, out),
+        inputs.country_label(spark, base_dir), out, k)
 
 
 def build_dashboard_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,7 +294,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str,
     daily_path = seed_daily_table(spark, base_dir, root + "/daily")
     refresh_recent_job(spark, lake, daily_path, root + "/staging", as_of)
     daily = read_daily_table(spark, daily_path)
-    locations = inputs.station_locations(spark, base_dir)
+    locations = stored_locations(spark, base_dir, root)
     stations = inputs.station_rows(spark, base_dir)
     clim = rebuild_climate_tables_job(spark, daily, locations, stations, daily,
                                       root + "/tables", as_of)

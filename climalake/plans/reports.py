@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from climalake.operators import analytics, models, reports
 from climalake.operators.proximity import nearest_stations
 from climalake.plans import inputs
+from climalake.sources.sinks import materialize
+from climalake.workspace import new_folder
 
 
 def observation_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,13 +140,19 @@ def _neighbours(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     return nearest_stations(_unique_points(spark, base_dir), k)
 
 
+def _stored_maxima(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station, day and maximum of the refreshed table, stored once for models that reread them."""
+    days = inputs.refreshed_daily(spark, base_dir).select("station_id", "obs_date", "tmax")
+    return spark.read.parquet(materialize(days, new_folder(spark, "daily-maxima")))
+
+
 def missing_tmax_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimates of missing daily maxima from the five nearest stations."""
-    return models.impute_missing_tmax(inputs.refreshed_daily(spark, base_dir),
+    return models.impute_missing_tmax(_stored_maxima(spark, base_dir),
                                       _neighbours(spark, base_dir, 5))
 
 
 def homogeneity_breakpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Likely breaks in station series relative to their five nearest neighbours."""
-    return models.homogeneity_breakpoints(inputs.refreshed_daily(spark, base_dir),
+    return models.homogeneity_breakpoints(_stored_maxima(spark, base_dir),
                                           _neighbours(spark, base_dir, 5))

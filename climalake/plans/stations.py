@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from climalake.operators import spatial
 from climalake.operators.proximity import nearest_stations as _nearest
@@ -11,7 +12,14 @@ from climalake.operators.proximity import proximity_groups as _groups
 from climalake.plans import inputs
 from climalake.schemas import DISTRICT_LAYER, REGION_LAYER
 from climalake.sources.metadata import parse_all_station_lines
+from climalake.sources.sinks import materialize, read_typed_csv, write_csv
 from climalake.sources.tables import read_table
+from climalake.workspace import new_folder
+
+LOCATION_SCHEMA = T.StructType([
+    T.StructField("station_id", T.StringType()), T.StructField("region", T.StringType()),
+    T.StructField("region_lat", T.DoubleType()), T.StructField("region_lon", T.DoubleType()),
+    T.StructField("city", T.StringType())])
 
 
 def parse_station_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,7 +46,7 @@ def inventory_with_descriptions(spark: SparkSession, base_dir: str) -> DataFrame
     """The country's inventory with each element's description (left join)."""
     inv = inputs.inventory_rows(spark, base_dir)
     g = inputs.glossary(spark, base_dir)
-    j = inv.join(F.broadcast(g), inv["element"] == g["element_code"], "left")
+    j = inv.join(g, inv["element"] == g["element_code"], "left")
     return j.select("station_id", "element", "firstyear", "lastyear", "description")
 
 
@@ -65,9 +73,19 @@ def region_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     return spatial.polygon_centroids(v.where(F.col("layer") == REGION_LAYER))
 
 
+def stored_locations(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Place the stations once: export a five-column CSV, and load it as the location table.
+
+    Jobs read the stored table, so that none repeats the spatial join.
+    """
+    exported = write_csv(inputs.station_locations(spark, base_dir), folder + "/locations-csv")
+    loaded = read_typed_csv(spark, exported, LOCATION_SCHEMA)
+    return spark.read.parquet(materialize(loaded, folder + "/station_locations"))
+
+
 def locate_stations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Station to region, region centroid and district."""
-    return inputs.station_locations(spark, base_dir)
+    """Station to region, region centroid and district, as the stored location table."""
+    return stored_locations(spark, base_dir, new_folder(spark, "locations"))
 
 
 def _within(spark: SparkSession, base_dir: str, layer: str, label: str) -> DataFrame:

@@ -25,15 +25,13 @@ def publish_view(df: DataFrame, name: str) -> str:
     return name
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str) -> str:
     """UTF-8 CSV with a header that round-trips NULLs, empty text, commas and quotes.
 
     NULL is written as an empty unquoted field and empty text as ``""``, so a
-    reader with the same settings tells them apart.  ``single_file`` funnels
-    the rows through one task and is meant for small dimension tables only.
+    reader with the same settings tells them apart.
     """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite")
+    (df.write.mode("overwrite")
      .option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"')
      .option("emptyValue", '""')

@@ -59,7 +59,7 @@ def test_rounded_mean_half_away_from_zero(spark):
 
 def test_rounded_mean_of_fractional_values(spark):
     df = spark.createDataFrame([(1, 12.5), (1, 13.0)], "g int, v double")
-    m = df.groupBy("g").agg(rounded_mean("v", 10, fraction_digits=4).alias("m")).first().m
+    m = df.groupBy("g").agg(rounded_mean("v", 10, parts=10_000).alias("m")).first().m
     assert m == decimal.Decimal("1.28")  # 1.275 -> 1.28
 
 

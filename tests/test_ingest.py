@@ -73,3 +73,31 @@ def test_backfill_equals_yearly_ingests_and_resumes(spark, data_root, scratch):
     want = _rows(clean_observations(raw.where(F.col("src_file").rlike(r"^[0-9]{4}\.csv$")))
                  .where(F.col("year").between(2000, 2005)).select(*LAKE_COLUMNS))
     assert got == want
+
+
+def test_years_without_a_file_or_a_clean_row_are_reported_and_empty(spark, scratch):
+    # Made-up delivery: 2021 holds only a row that fails the date test, 2022 was not delivered.
+    _write(scratch + "/in", "2020.csv", "RS1,20200101,TMAX,10,,,S,0700\n")
+    _write(scratch + "/in", "2021.csv", "RS1,20210230,TMAX,10,,,S,0700\n")
+    raw = read_observations_csv(spark, scratch + "/in")
+    figures = jobs.backfill_years_job(spark, raw, scratch + "/lake", 2020, 2022)
+    assert [(m["year"], m["rows_read"], m["kept"], m["bad_date"]) for m in figures] == [
+        (2020, 1, 1, 0), (2021, 1, 0, 1), (2022, 0, 0, 0)]
+    assert jobs.completed_years(spark, scratch + "/lake") == {2020, 2021, 2022}
+    assert [r.year for r in scan_lake(spark, scratch + "/lake").collect()] == [2020]
+    empty = raw.where("src_file = '2022.csv'")
+    assert jobs.ingest_year_job(spark, empty, scratch + "/single", 2022)["rows_read"] == 0
+    assert scan_lake(spark, scratch + "/single", 2022, 2022).count() == 0
+
+
+def test_quarantine_is_stored_and_clean_rows_still_load(spark, data_root):
+    from climalake.operators.cleaning import quarantine_bad_observations
+    from climalake.plans import daily
+
+    base = os.path.join(data_root, "sf0.001")
+    got = daily.quarantine_bad_observations(spark, base)
+    stored = os.path.dirname(got.inputFiles()[0])
+    assert stored.endswith("/quarantine")
+    assert _rows(got) == _rows(quarantine_bad_observations(inputs.raw_observations(spark, base)))
+    lake = scan_lake(spark, os.path.dirname(stored) + "/lake")
+    assert lake.count() == inputs.lake_rows(spark, base).count()

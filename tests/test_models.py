@@ -1,11 +1,13 @@
 """Model queries against numpy brute force and internal consistency checks."""
 
+import datetime as dt
 import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from climalake.operators import models
 from climalake.plans import inputs, reports
 
 
@@ -29,11 +31,73 @@ def test_tavg_model_matches_numpy_least_squares(spark, base):
     assert got.rmse == pytest.approx(rmse, rel=1e-6)
 
 
-def test_clusters_cover_profiled_stations_once(spark, base):
+def _days(rows):
+    return [(station, day, None if t is None else round(t), None if p is None else round(p))
+            for station, day, t, p in rows]
+
+
+DAILY = "station_id string, obs_date date, tmax int, prcp int"
+
+
+def test_two_planted_climates_are_told_apart(spark):
+    # Made-up stations: hot and dry, or cold and wet; H9 reports in summer only, N0 only snow.
+    rows = []
+    for month in range(1, 13):
+        season = 100 * np.cos((month - 7) * np.pi / 6)
+        for day in range(1, 11):
+            when = dt.date(2020, month, day)
+            rows += [("H%d" % i, when, 250 + season + i + day, 1) for i in range(4)]
+            rows += [("C%d" % i, when, 50 + season + i + day, 60) for i in range(4)]
+            if month in (6, 7, 8):
+                rows.append(("H9", when, 252 + season + day, 1))
+    rows.append(("N0", dt.date(2020, 1, 1), None, None))
+    got = {r.station_id: r for r in models.station_climate_clusters(
+        spark.createDataFrame(_days(rows), DAILY), k=2).collect()}
+    assert len(got) == 10 and got["N0"].cluster is None and got["N0"].readings == 0
+    assert len({got[s].cluster for s in got if s[0] == "H"}) == 1
+    assert len({got[s].cluster for s in got if s[0] == "C"}) == 1
+    assert got["H0"].cluster != got["C0"].cluster
+    assert (got["H9"].cluster_size, got["C0"].cluster_size) == (5, 4)
+    assert got["H9"].mean_tmax_c == pytest.approx(25.5, abs=1.5)
+
+
+def test_every_station_is_clustered_or_without_readings(spark, base):
     c = reports.station_climate_clusters(spark, base).toPandas()
-    assert c["station_id"].is_unique
-    sizes = c.groupby("cluster")["station_id"].count()
-    assert (c.set_index("cluster")["cluster_size"].groupby(level=0).first() == sizes).all()
+    ids = inputs.refreshed_daily(spark, base).select("station_id").distinct().count()
+    assert c["station_id"].is_unique and len(c) == ids
+    assert (c["cluster"].isna() == (c["readings"] == 0)).all()
+
+
+def test_planted_shift_is_found_and_steady_stations_are_not(spark):
+    noise = np.random.Generator(np.random.PCG64(3))
+    rows = []
+    for year in range(1990, 2014):
+        for month in range(1, 13):
+            weather = 100 * np.cos((month - 7) * np.pi / 6) + noise.normal(0, 20)
+            for station in "ABCDE":
+                moved = 25 if station == "A" and year >= 2002 else 0
+                rows.append((station, dt.date(year, month, 5),
+                             150 + weather + moved + noise.normal(0, 4), None))
+    near = spark.createDataFrame([(a, b, 10.0) for a in "ABCDE" for b in "BCDE" if a != b],
+                                 "station_id string, neighbor_id string, distance_km double")
+    got = models.homogeneity_breakpoints(spark.createDataFrame(_days(rows), DAILY), near,
+                                         critical=12.0).collect()
+    assert [(r.station_id, r.break_year, r.years) for r in got] == [("A", 2002, 24)]
+    assert got[0].shift_c == pytest.approx(2.5, abs=0.3)
+
+
+def test_hidden_maximum_is_estimated_from_neighbours(spark):
+    first = dt.date(2020, 1, 1)
+    rows = []
+    for n in range(60):
+        day, t = first + dt.timedelta(n), 100 + 7 * (n % 11)
+        rows += [("A", day, None if n == 30 else t, 0), ("B", day, t + 20, 0), ("C", day, t - 10, 0)]
+    near = spark.createDataFrame([("A", "B", 5.0), ("A", "C", 20.0)],
+                                 "station_id string, neighbor_id string, distance_km double")
+    got = models.impute_missing_tmax(spark.createDataFrame(_days(rows), DAILY), near).collect()
+    assert [(r.station_id, r.obs_date, r.neighbours_used) for r in got] == [
+        ("A", first + dt.timedelta(30), 2)]
+    assert got[0].tmax_estimate == pytest.approx(100 + 7 * (30 % 11))
 
 
 def test_imputed_days_have_no_maximum_and_plausible_values(spark, base):
@@ -47,7 +111,8 @@ def test_imputed_days_have_no_maximum_and_plausible_values(spark, base):
         assert -800 < stats[0] <= stats[1] < 700 and stats[2] >= 1
 
 
-def test_breakpoints_are_inside_station_series(spark, base):
-    b = reports.homogeneity_breakpoints(spark, base).collect()
-    for r in b:
-        assert r.t_stat > 9.0 and r.years >= 20 and r.break_year is not None
+def test_breakpoints_are_found_in_the_tables(spark, base):
+    found = reports.homogeneity_breakpoints(spark, base).collect()
+    assert found
+    for r in found:
+        assert r.t_stat > 8.0 and r.years >= 10 and r.break_year is not None

@@ -16,7 +16,7 @@ SLICE_BYTES = 4 << 20
 
 
 def text_offsets(column: pa.Array) -> np.ndarray:
-    """Byte offsets of a string column's values, one more than there are rows."""
+    """Offsets of a string or list column's values, one more than there are rows."""
     if len(column) == 0:
         return np.zeros(1, np.int64)
     wide = pa.types.is_large_string(column.type)
@@ -34,7 +34,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch holding about ``limit`` bytes of ``text`` each, a row at least."""
+    """Parts of a batch with about ``limit`` bytes (or items) of ``text`` each, a row at least."""
     ends = text_offsets(batch.column(batch.schema.get_field_index(text)))
     first = 0
     while first < batch.num_rows:

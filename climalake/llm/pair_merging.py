@@ -27,9 +27,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from climalake.llm.batches import map_texts
+from climalake.llm.batches import map_texts, slices
 from climalake.llm.words import WordTokens
 
+SLICE_IDS = 1 << 19
 _NEVER = np.int64(1) << 60
 
 
@@ -49,7 +50,6 @@ class PairMerger:
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.strings = {i: s for s, i in [*self.ids.items(), *self.special.items()]}
         rules = [r if isinstance(r, list) else r.split(" ") for r in model["merges"]]
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
                        if p["type"] == "Split")
@@ -59,7 +59,7 @@ class PairMerger:
         self._letters = str.maketrans(dict(enumerate(byte_letters())))
         self._longest = max(len(s.removesuffix(self.end)) for s in self.ids)
 
-        size = max(self.strings) + 1
+        size = max(*self.ids.values(), *self.special.values()) + 1
         #: When a token arises (the rank of its rule; -1 for single letters), and from what.
         self._born = np.full(size, -1, np.int64)
         self._left, self._right = np.zeros(size, np.int64), np.zeros(size, np.int64)
@@ -191,10 +191,6 @@ class PairMerger:
             proposed[at] = self._merged(pieces[at])
         return proposed
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The token strings with one space between, special ones included."""
-        return " ".join(map(self.strings.__getitem__, ids.tolist()))
-
 
 @functools.lru_cache(maxsize=2)
 def merger(tokenizer_path: str) -> PairMerger:
@@ -202,6 +198,14 @@ def merger(tokenizer_path: str) -> PairMerger:
     return PairMerger(tokenizer_path)
 
 
+@functools.lru_cache(maxsize=2)
+def token_strings(tokenizer_path: str) -> dict[int, str]:
+    """The string of every token id, special ones included."""
+    spec = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
+    return {i: s for s, i in spec["model"]["vocab"].items()} | {
+        t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
 @functools.lru_cache(maxsize=2)
 def _word_tokens(tokenizer_path: str) -> WordTokens:
     return WordTokens(merger(tokenizer_path).encode_words)
@@ -221,13 +225,12 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def decode_texts(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Columns doc_id, ids and decoded (string) for every row of ids."""
+    """Columns doc_id, ids and decoded for every row of ids: token strings with a space between."""
     def decode(batches):
-        find = merger(tokenizer_path).decode
+        find = token_strings(tokenizer_path).__getitem__
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                texts = [find(np.asarray(x.values)) for x in batch["ids"]]
+            for batch in slices(whole, "ids", SLICE_IDS):
+                texts = [" ".join(map(find, x.values.to_pylist())) for x in batch["ids"]]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                     names=["doc_id", "ids", "decoded"])

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-WORD_LIMIT = 1_000_000
+WORD_LIMIT = 300_000
 
 
 class WordTokens:

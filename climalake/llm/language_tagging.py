@@ -125,9 +125,17 @@ class LanguageModel:
 
 
 def sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Up to ``per_language`` documents (doc_id, text, lang) of each language, by hash of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("lang is not null").select("doc_id", "lang")
+    """Up to ``per_language`` documents (doc_id, text, lang) of each language, by hash of the id.
+
+    A language's size tells below which hash about twice the wanted number lie,
+    so that only those are sorted, however many documents the language has.
+    """
+    known = labelled.where("lang is not null").select(
+        "doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    share = 2.0 * (per_language + 50) / F.col("size")
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = (known.join(sizes, "lang").where(F.col("place") / 2.0 ** 63 <= 2 * share - 1)
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language))
     return (labelled.select("doc_id", "text", "lang")
             .join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")

@@ -18,8 +18,9 @@ class WordTokens:
     """Token ids of words as little-endian 32-bit numbers, remembered.
 
     ``encode`` takes a list of words and gives their ids.  Words are runs of
-    bytes other than ASCII white space.  The memory is emptied when it holds
-    over ``limit`` words, which costs time but changes no result.
+    bytes other than ASCII white space.  When the memory holds over ``limit``
+    words, only those of the next texts stay, which costs time but changes no
+    result.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = WORD_LIMIT):
@@ -28,9 +29,10 @@ class WordTokens:
     def of_texts(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
         split = [text.encode().split() for text in texts]
+        seen = set().union(*split)
         if len(self._known) > self._limit:
-            self._known.clear()
-        new = list(set().union(*split).difference(self._known))
+            self._known = {word: self._known[word] for word in seen if word in self._known}
+        new = list(seen.difference(self._known))
         self._known.update(zip(new, (np.asarray(ids, "<u4").tobytes() for ids in
                                      self._encode([word.decode() for word in new]))))
         find = self._known.__getitem__

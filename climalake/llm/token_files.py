@@ -45,7 +45,7 @@ def _word_tokens(tokenizer_path: str) -> WordTokens:
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2) -> None:
     """Encode every text, append ``end_id`` and write the ids to ORC files at ``path``.
 
-    The tokenizer must be one whose tokens never cross white space.
+    The tokenizer must be one that ``words.WordTokens`` serves.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -79,7 +79,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = totals.select("part", F.coalesce(F.sum("n").over(
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"))
-    return files.join(before, "part").select(
+    # One row for each writing task, so its size is bounded by the number of files.
+    return files.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), "ids")
 
 

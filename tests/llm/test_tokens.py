@@ -1,10 +1,12 @@
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
+from tokenizers import Tokenizer
 
 from climalake.llm.pair_merging import decode_texts, encode_texts, merger
 from climalake.llm.token_counts import count_tokens, tokenizer_version
@@ -88,3 +90,17 @@ def test_token_files_hold_the_stream_in_order(spark, request, table, tokenizer_d
 def test_token_files_of_no_documents(spark, no_docs, tokenizer_dir, scratch):
     write_token_files(no_docs, os.path.join(tokenizer_dir, WORDS), scratch + "/ids")
     assert with_checksums(read_token_files(spark, scratch + "/ids")).count() == 0
+
+
+def test_word_memory_gives_the_library_s_ids_for_mixed_punctuation(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, WORDS)
+    library = Tokenizer.from_file(path)
+    chance = random.Random(5)
+    # Made-up fragments around endings, special strings, composed letters and odd white space.
+    parts = ["a", "B", "don't", "'s", "'S", "&", "!", ".", ",", "<", "|", ">", "<|endoftext|>",
+             "<|ENDOFTEXT|>", " ", "\n", "\x1c", "　", "é", "̸", "=", "İ", "Σ", "23", "中"]
+    words = WordTokens(merger(path).encode_words, limit=50)
+    for _ in range(3000):
+        text = "".join(chance.choices(parts, k=chance.randint(1, 12)))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.of_texts([text])[0], "<u4").tolist() == ids, repr(text)

@@ -135,7 +135,8 @@ def sample(labelled: DataFrame, per_language: int) -> DataFrame:
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     share = 2.0 * (per_language + 50) / F.col("size")
     order = Window.partitionBy("lang").orderBy("place", "doc_id")
-    chosen = (known.join(sizes, "lang").where(F.col("place") / 2.0 ** 63 <= 2 * share - 1)
+    # The model has a column of weights for each language, so there are few.
+    chosen = (known.join(F.broadcast(sizes), "lang").where(F.col("place") / 2.0 ** 63 <= 2 * share - 1)
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language))
     return (labelled.select("doc_id", "text", "lang")
             .join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")

@@ -119,7 +119,9 @@ def nearest_stations(points: DataFrame, k: int = 3, start_km: float | None = Non
     remaining = sites
     done = []
     while True:
-        pairs = _window_pairs(remaining, targets, size, keep_self=True)
+        # To a micrometre, so that equal distances compare as equal whichever way they round.
+        pairs = _window_pairs(remaining, targets, size, keep_self=True) \
+            .withColumn("distance_km", F.round("distance_km", 9))
         w = Window.partitionBy("station_id").orderBy("distance_km", "neighbor_id")
         top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
         covers_all = size >= 2.0

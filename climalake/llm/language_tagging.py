@@ -128,7 +128,8 @@ def sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """Up to ``per_language`` documents (doc_id, text, lang) of each language, by hash of the id.
 
     A language's size tells below which hash about twice the wanted number lie,
-    so that only those are sorted, however many documents the language has.
+    so that only those are sorted, however many documents the language has.  Rows
+    that repeat an id count once, with their least text.
     """
     known = labelled.where("lang is not null").select(
         "doc_id", "lang", F.xxhash64("doc_id").alias("place"))
@@ -140,7 +141,8 @@ def sample(labelled: DataFrame, per_language: int) -> DataFrame:
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language))
     return (labelled.select("doc_id", "text", "lang")
             .join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-            .where("lang is not null"))
+            .where("lang is not null")
+            .groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("doc_id", "text", "lang"))
 
 
 def fit(labelled: DataFrame, per_language: int = 300, rounds: int = 3) -> LanguageModel:

@@ -17,7 +17,9 @@ returned; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -75,10 +77,11 @@ class PairModel:
     def random_strings(self, text: str, known: list[Span]) -> list[Span]:
         """Key-like runs outside known secrets that the model takes for random."""
         out = []
+        starts, reach = [s.start for s in known], [*accumulate((s.end for s in known), max)]
         for m in _KEYLIKE.finditer(text):
             value = m[0]
-            if value.isalpha() or value.isdigit() \
-                    or any(s.start < m.end() and m.start() < s.end for s in known):
+            before = bisect_left(starts, m.end())
+            if value.isalpha() or value.isdigit() or (before and reach[before - 1] > m.start()):
                 continue
             if self.score(value) >= MIN_LOG_RATIO and re.search("[0-9]", value) \
                     and re.search("[A-Za-z]", value):

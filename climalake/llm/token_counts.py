@@ -68,7 +68,8 @@ def count_tokens(docs: DataFrame, model_path: str, cache: str) -> DataFrame:
 
     missing = (keyed.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
                .join(spark.read.parquet(stored), "content", "left_anti"))
-    _encoded(whole.join(missing, ["doc_id", "content"], "left_semi"), model_path) \
+    one_each = whole.doc_id.eqNullSafe(missing.doc_id) & (whole.content == missing.content)
+    _encoded(whole.join(missing, one_each, "left_semi"), model_path) \
         .write.mode("append").parquet(stored)
 
     counts = spark.read.parquet(stored).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))

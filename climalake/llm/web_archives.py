@@ -11,7 +11,8 @@ payload, the others become revisit records that name it.  Payloads shorter than
 
 A task that is run again writes a new file, and the index names only files of
 tasks that ended well.  A null payload is an empty one; a null URL is left out
-of the record.  An empty table gives an empty index.
+of the record.  A page without a page_id is always stored in full.  An empty
+table gives an empty index.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int |
             "Content-Length: {0}\r\n\r\n").format(len(payload)).encode()
     block = http if refers_to is not None else http + payload
     head = ["WARC/1.1", "WARC-Type: " + ("response" if refers_to is None else "revisit"),
-            "WARC-Record-ID: <urn:page:{0}>".format(page_id), "WARC-Date: " + date,
+            "WARC-Record-ID: <urn:page:{0}>".format("" if page_id is None else page_id), "WARC-Date: " + date,
             "WARC-Payload-Digest: sha1:" + digest,
             "Content-Type: application/http; msgtype=response",
             "Content-Length: {0}".format(len(block))]
@@ -79,10 +80,11 @@ def parse_record(data: bytes) -> dict:
     refers_to = warc.get("WARC-Refers-To")
     if refers_to is None and payload_digest(payload) != digest:
         raise ValueError("damaged record " + warc["WARC-Record-ID"])
-    number = lambda urn: int(urn.strip("<>").rpartition(":")[2])
-    return {"page_id": number(warc["WARC-Record-ID"]), "url": warc.get("WARC-Target-URI"),
+    digits = lambda urn: urn.strip("<>").rpartition(":")[2]
+    page_id = digits(warc["WARC-Record-ID"])
+    return {"page_id": int(page_id) if page_id else None, "url": warc.get("WARC-Target-URI"),
             "record_type": warc["WARC-Type"],
-            "refers_to": None if refers_to is None else number(refers_to),
+            "refers_to": None if refers_to is None else int(digits(refers_to)),
             "payload_bytes": int(_fields(http)["Content-Length"]), "payload_digest": digest,
             "payload": None if refers_to is not None else payload}
 

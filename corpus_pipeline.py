@@ -3,6 +3,9 @@
 Every stage takes the session, the documents kept so far and the folder of input
 tables.  ``run`` stores each result in the shared folder and reads it back, so a
 lost executor costs at most one stage.
+
+Documents are told apart by doc_id: of rows that repeat one a single row stays,
+and rows without one are dropped by the first stage.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     kept = near_duplicates.near_duplicates(docs).where("kept")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

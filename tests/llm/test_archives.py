@@ -56,3 +56,9 @@ def test_odd_pages_and_revisits(spark, scratch):
 
 def test_no_pages(spark, scratch):
     assert read_records(write_archives(spark.createDataFrame([], PAGES), scratch), scratch).count() == 0
+
+
+def test_pages_without_an_id(spark, scratch):
+    pages = spark.createDataFrame([(None, "u", "same", "a"), (3, "u", "same", "b"), (4, "u", "same", "c")], PAGES)
+    got = {r.page_id: (r.record_type, r.refers_to) for r in read_records(write_archives(pages, scratch), scratch).collect()}
+    assert got == {None: ("response", None), 3: ("response", None), 4: ("revisit", 3)}

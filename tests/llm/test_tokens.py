@@ -42,6 +42,12 @@ def test_cache_holds_each_text_once_and_is_used_again(spark, odd_docs, tokenizer
     assert stored.sparkSession.read.parquet(scratch + "/tokenizer=" + tokenizer_version(path)).count() == texts
 
 
+def test_counts_of_documents_without_an_id(spark, tokenizer_dir, scratch):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (None, "c"), (1, "c")], "doc_id long, text string")
+    got = count_tokens(docs, os.path.join(tokenizer_dir, PIECES), scratch).collect()
+    assert sorted((r.doc_id is None, r.n_bytes) for r in got) == [(False, 1), (True, 1), (True, 3), (True, 3)]
+
+
 def test_counts_of_no_documents(no_docs, tokenizer_dir, scratch):
     assert count_tokens(no_docs, os.path.join(tokenizer_dir, PIECES), scratch).count() == 0
 

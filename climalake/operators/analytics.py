@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climalake.functions.dates import season_of
+from climalake.functions.numbers import parse_int64
 from climalake.operators.climate import join_location
 
 DATA_END = _dt.date(2025, 6, 30)
@@ -62,6 +63,52 @@ def heat_wave_spells(daily: DataFrame, threshold: int = 300, min_days: int = 3)
         "station_id", "start_date", "end_date", "days", "peak_tmax")
 
 
+def coverage_gaps(lake: DataFrame, threshold: int = 30) -> DataFrame:
+    """Runs of more than ``threshold`` missing days between two reports of a station and element.
+
+    Any clean row is a report, whatever its value.  Days before the first and
+    after the last report are no gap.
+    """
+    reported = lake.select(F.col("id").alias("station_id"), "element", "date").distinct()
+    w = Window.partitionBy("station_id", "element").orderBy("date")
+    missing = F.datediff("date", "before") - 1
+    return (reported.withColumn("before", F.lag("date").over(w)).where(missing > threshold)
+            .select("station_id", "element", F.date_add("before", 1).alias("gap_start"),
+                    F.date_sub("date", 1).alias("gap_end"), missing.alias("missing_days")))
+
+
+def spread_multiday_precipitation(lake: DataFrame, longest: int = 366) -> DataFrame:
+    """Daily precipitation with multi-day totals spread over the days they cover.
+
+    A total (MDPR) with its number of days (DAPR, 1 to ``longest``) covers the
+    days up to its date, each with an equal share.  A reported value (PRCP) is
+    never replaced, and a day that several totals cover takes the share of the
+    one that ends first.  Negative values are no measurements.
+    """
+    def greatest(element):
+        return F.max(F.when(F.col("element") == element, F.col("value"))).alias(element.lower())
+
+    days = (lake.where(F.col("element").isin("PRCP", "MDPR", "DAPR"))
+            .select(F.col("id").alias("station_id"), "date", "element",
+                    parse_int64("data_value").alias("value")).where(F.col("value") >= 0)
+            .groupBy("station_id", "date").agg(greatest("PRCP"), greatest("MDPR"), greatest("DAPR")))
+    covers = F.when(F.col("mdpr").isNotNull() & F.col("dapr").between(1, longest),
+                    F.col("dapr").cast("int"))
+    # A row for every day back to the start of a total; days without one give themselves.
+    dealt = (days.withColumn("covers", covers)
+             .withColumn("back", F.explode(F.sequence(F.lit(0), F.coalesce("covers", F.lit(1)) - 1)))
+             .select("station_id", F.date_sub("date", F.col("back")).alias("obs_date"),
+                     F.when(F.col("back") == 0, F.col("prcp")).alias("prcp"),
+                     F.when(F.col("covers").isNotNull(), F.struct(
+                         "date", (F.col("mdpr") / 10 / F.col("covers")).alias("share"))).alias("total")))
+    found = dealt.groupBy("station_id", "obs_date").agg(
+        F.max("prcp").alias("prcp"), F.min("total").alias("total"))
+    return (found.where(F.col("prcp").isNotNull() | F.col("total").isNotNull())
+            .select("station_id", "obs_date",
+                    F.coalesce(F.col("prcp") / 10, F.col("total.share")).alias("prcp_mm"),
+                    F.when(F.col("prcp").isNotNull(), "reported").otherwise("spread").alias("source")))
+
+
 def wet_day_frequency(daily: DataFrame, locations: DataFrame, wet_tenths: int = 10) -> DataFrame:
     """Per district and month: reported precipitation days, wet days and their share."""
     j = join_location(daily.where(F.col("prcp").isNotNull()), locations)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climalake.functions.dates import file_year, parse_compact_date, utc_date
-from climalake.operators.cleaning import drop_reason
-from climalake.schemas import DAILY_KEYS, DAILY_MEASURES, DEFAULT_COUNTRY
+from climalake.functions.numbers import parse_int64
+from climalake.operators.cleaning import drop_reason, is_clean
+from climalake.schemas import DAILY_ELEMENTS, DAILY_KEYS, DAILY_MEASURES, DEFAULT_COUNTRY
 
 LAKE_COLUMN_COUNT = 8
 
@@ -73,6 +74,31 @@ def duplicate_observation_report(lake_with_source: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2))
 
 
+def correction_report(raw: DataFrame, prefix: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Values that a later file delivers again, beside the value before and the current one.
+
+    Files are ordered by arrival, then name.  Reports within one file count as
+    one value, as in the station-by-day table: the least TMIN, the mean TAVG,
+    the greatest of the others.
+    """
+    keys = ["station_id", "obs_date", "element"]
+    rows = (raw.where(is_clean(prefix) & F.col("element").isin(list(DAILY_ELEMENTS)))
+            .select(F.col("id").alias("station_id"), parse_compact_date("date").alias("obs_date"),
+                    "element", "src_file", "landed_at", parse_int64("data_value").alias("value"))
+            .where(F.col("value").isNotNull()))
+    value = (F.when(F.col("element") == "TMIN", F.min("value"))
+             .when(F.col("element") == "TAVG", F.avg("value")).otherwise(F.max("value")))
+    files = rows.groupBy(*keys, "landed_at", "src_file").agg(value.cast("double").alias("new_value"))
+    w = Window.partitionBy(*keys).orderBy("landed_at", "src_file")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (files.withColumn("delivery_no", F.row_number().over(w))
+            .withColumn("old_value", F.lag("new_value").over(w))
+            .withColumn("current_value", F.last("new_value").over(whole))
+            .where(F.col("delivery_no") > 1)
+            .select(*keys, "delivery_no", "src_file", "landed_at", "old_value", "new_value",
+                    (F.col("old_value") != F.col("new_value")).alias("corrected"), "current_value"))
+
+
 def late_arrival_report(raw: DataFrame, lag_limit_days: int = 7) -> DataFrame:
     """Per daily drop file: rows, dated rows, greatest lag and rows later than the limit."""
     drops = raw.where(F.col("src_file").contains("_"))

@@ -42,6 +42,21 @@ def duplicate_observation_report(spark: SparkSession, base_dir: str) -> DataFram
         inputs.lake_rows(spark, base_dir, keep_source=True))
 
 
+def correction_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values delivered again by a later file, and which value is current."""
+    return reports.correction_report(inputs.raw_observations(spark, base_dir))
+
+
+def station_element_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of over 30 missing days per station and element, to ask for again."""
+    return analytics.coverage_gaps(inputs.lake_rows(spark, base_dir))
+
+
+def spread_multiday_precipitation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily precipitation, completed by multi-day totals spread over their days."""
+    return analytics.spread_multiday_precipitation(inputs.lake_rows(spark, base_dir))
+
+
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How late each daily drop file's observations arrived."""
     return reports.late_arrival_report(inputs.raw_observations(spark, base_dir))

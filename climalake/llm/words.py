@@ -13,6 +13,7 @@ from array import array
 from collections.abc import Callable, Iterable
 
 WORD_LIMIT = 300_000
+WORDS_AT_ONCE = 20_000
 
 #: Punctuation from a letter to the end of the word, but for apostrophes, which begin endings.
 _TAIL = re.compile(rb"(?<=[a-z])([!-&(-/:-@[-`{-~]+)(?=[\t-\r ]|$)")
@@ -46,7 +47,9 @@ class WordTokens:
         if len(self._known) > self._limit:
             self._known = {word: self._known[word] for word in seen if word in self._known}
         new = list(seen.difference(self._known))
-        self._known.update(zip(new, (array("I", ids).tobytes() for ids in
-                                     self._encode([word.decode() for word in new]))))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            part = new[at:at + WORDS_AT_ONCE]
+            self._known.update(zip(part, (array("I", ids).tobytes() for ids in
+                                          self._encode([word.decode() for word in part]))))
         find = self._known.__getitem__
         return [b"".join(map(find, words)) for words in split]

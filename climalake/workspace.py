@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Long texts make large batches, which Python and the JVM each hold a copy of.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 

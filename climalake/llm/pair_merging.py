@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from climalake.llm.batches import map_texts, slices
 from climalake.llm.words import WordTokens
 
-SLICE_IDS = 1 << 19
+SLICE_IDS = 1 << 18
 _NEVER = np.int64(1) << 60
 
 

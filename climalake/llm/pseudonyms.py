@@ -7,6 +7,10 @@ same format, chosen by a keyed permutation.  The same value gets the same
 pseudonym in every document, so records stay linked, and two values never share
 one.  What fails validation stays as it is.
 
+A value ends where the next one begins, also when only a space parts them.  One
+case stays open: where phone numbers differ in length and are written in groups
+with spaces, a short number behind one counts as its last group.
+
 The permutation is a Feistel network: the value is cut in two halves, and each
 half in turn is shifted by a keyed hash of the other.  Letters move among
 letters and digits among digits.  Card numbers get a new check digit, addresses
@@ -24,10 +28,22 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-_PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 _ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
-_CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# A phone or card number ends before a value of another kind.
+_NEXT = r"[ .-](?:{0}|{1}|{2})".format(_EMAIL, _ADDRESS, _DATE)
+_OTHER = r"(?:{0}|[ .-]\d{{13}})".format(_NEXT)
+# In many countries all numbers have one length, so a number behind them is a separate one.
+_LENGTHS = {8: "45|47|65|852", 9: "27|31|33|34|40|41|48|51|56|61|351|380|420|421|966|971",
+            10: "1|7|20|30|44|52|57|63|90|91|92|98"}
+_FIXED = "|".join(r"(?:{0})(?:[ .-]?\(0\))?[ .-]?\(?\d(?:\)?(?!{1})[ .-]?\(?\d){{{2}}}".format(
+    codes, _OTHER, length - 1) for length, codes in _LENGTHS.items())
+# Elsewhere the form tells: digits in one block, or two blocks joined by a hyphen or dot.
+_AREA = r"\d{1,3}(?:[ .-]?\(0\))?[ .-]?(?:\(\d{1,4}\)|\d{1,4})"
+_BLOCK = _AREA + r"(?!{0})[ .-]?(?:\d{{6,8}}(?:-\d{{1,4}})?|\d{{3,4}}[.-]\d{{3,4}})(?![.-]?\d)".format(_OTHER)
+_GROUPS = _AREA + r"(?:(?!{0})[ .-]?\d{{2,4}}){{2,4}}".format(_OTHER)
+_PHONE = r"(?<![\w+])\+(?:{0}|{1}|{2})(?!\d)".format(_FIXED, _BLOCK, _GROUPS)
+_CARD = r"(?<![\w.-])\d(?:(?!{0})[ -]?\d){{12,18}}(?![\w-])".format(_NEXT)
 PERSONAL = "|".join((_EMAIL, _PHONE, _ADDRESS, _DATE, _CARD))
 
 _FIRST_DAY, _WEEKS, _WEEKDAYS = "1900-01-01", 10435, 7  # to 2099-12-30

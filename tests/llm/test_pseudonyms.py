@@ -37,6 +37,25 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert renamed(spark, VALUES[:1], "another")[0][0] != new[0]
 
 
+def test_neighbours_get_the_pseudonyms_they_have_alone(spark):
+    values = [*VALUES, "190.137.223.204", "+49 30 1234567", "+33 1 23 45 67 89", "+44 20 7946 0958",
+              "7.b@example.org"]
+    single = renamed(spark, values)
+    alone = {v: single[i][0] for i, v in enumerate(values)}
+    pairs = [(a, b) for a in values for b in values]
+    got = renamed(spark, [a + " " + b for a, b in pairs])
+    assert {p: got[i] for i, p in enumerate(pairs)} == {(a, b): (alone[a] + " " + alone[b], 2) for a, b in pairs}
+
+
+def test_a_number_behind_a_phone_is_not_part_of_it(spark):
+    phones = ["+1 (826) 555-4081", "+18265554081", "+33 1 23 45 67 89", "+49 30 1234567", "+49 (30) 1234-5678",
+              "+49 30 12 34 56", "+44 (0)20 7946 0958"]
+    got = renamed(spark, phones + [p + " 42" for p in phones if p != "+49 30 12 34 56"])
+    alone = [got[i][0] for i in range(len(phones)) if phones[i] != "+49 30 12 34 56"]
+    assert [got[len(phones) + i] for i in range(len(alone))] == [(a + " 42", 1) for a in alone]
+    assert all(got[i][1] == 1 and got[i][0] != p for i, p in enumerate(phones))
+
+
 def test_invalid_values_and_odd_rows_stay(spark, odd_docs, no_docs):
     got = renamed(spark, INVALID)
     assert [got[i] for i in range(len(INVALID))] == [(v, 0) for v in INVALID]

@@ -32,7 +32,7 @@ _ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 _DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
 # A phone or card number ends before a value of another kind.
 _NEXT = r"[ .-](?:{0}|{1}|{2})".format(_EMAIL, _ADDRESS, _DATE)
-_OTHER = r"(?:{0}|[ .-]\d{{13}})".format(_NEXT)
+_OTHER = r"(?:{0}|[ .-]\d{{13}}|[ .-]<cards>)".format(_NEXT)
 # In many countries all numbers have one length, so a number behind them is a separate one.
 _LENGTHS = {8: "45|47|65|852", 9: "27|31|33|34|40|41|48|51|56|61|351|380|420|421|966|971",
             10: "1|7|20|30|44|52|57|63|90|91|92|98"}
@@ -43,8 +43,16 @@ _AREA = r"\d{1,3}(?:[ .-]?\(0\))?[ .-]?(?:\(\d{1,4}\)|\d{1,4})"
 _BLOCK = _AREA + r"(?!{0})[ .-]?(?:\d{{6,8}}(?:-\d{{1,4}})?|\d{{3,4}}[.-]\d{{3,4}})(?![.-]?\d)".format(_OTHER)
 _GROUPS = _AREA + r"(?:(?!{0})[ .-]?\d{{2,4}}){{2,4}}".format(_OTHER)
 _PHONE = r"(?<![\w+])\+(?:{0}|{1}|{2})(?!\d)".format(_FIXED, _BLOCK, _GROUPS)
-_CARD = r"(?<![\w.-])\d(?:(?!{0})[ -]?\d){{12,18}}(?![\w-])".format(_NEXT)
-PERSONAL = "|".join((_EMAIL, _PHONE, _ADDRESS, _DATE, _CARD))
+_DIGITS = r"(?<![\w.-])\d(?:(?!{0}|[ -]<cards>)[ -]?\d){{12,18}}(?![\w-])".format(_NEXT)
+# Places of <cards> take the valid card numbers of the text at hand, as a pattern cannot test check digits.
+PERSONAL = "|".join((_EMAIL, _PHONE, _ADDRESS, _DATE, "<cards>", _DIGITS))
+_MAYBE = r"@|\+\d|\d\.\d{1,3}\.\d|\d{4}-\d|\d(?:[ -]?\d){12}"
+
+# Usual ways to write a card number; the groups of one never start like a year of our time.
+_CARD_START, _CARD_END = r"(?<![\w.])(?<!(?<!\d)-)", r"(?!\w|-(?!\d))"
+_LAYOUTS = [r"\d{13,19}"] + [r"(?![01]|20)" + groups for groups in (
+    r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{4}([ -])\d{6}\2\d{5}", r"\d{4}([ -])\d{6}\2\d{4}",
+    r"\d{4}([ -])\d{3}\2\d{3}\2\d{3}", r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{3}")]
 
 _FIRST_DAY, _WEEKS, _WEEKDAYS = "1900-01-01", 10435, 7  # to 2099-12-30
 
@@ -120,8 +128,24 @@ def _with_check_digit(body: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def personal_pattern(text: Column) -> Column:
+    """``PERSONAL`` with the valid card numbers of ``text``; null if it can match nothing.
+
+    A card number counts wherever it stands among other numbers, such as a
+    security code behind it.  Of two readings from one place, the layout that is
+    first in ``_LAYOUTS`` holds.
+    """
+    readings = F.concat(*(F.regexp_extract_all(text, F.lit(
+        "{0}(?=({1}){2})\\d".format(_CARD_START, layout, _CARD_END)), F.lit(1)) for layout in _LAYOUTS))
+    valid = F.array_distinct(F.filter(readings, lambda r: F.call_function("luhn_check", _digits(r))))
+    listed = F.concat(F.lit(_CARD_START + "(?:"), F.array_join(valid, "|"), F.lit(")" + _CARD_END))
+    cards = F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.when(F.size(valid) > 0, listed))
+    return F.when(text.rlike(_MAYBE), F.replace(
+        F.lit(PERSONAL), F.lit("<cards>"), F.coalesce(cards, F.lit("(?!)"))))
+
+
 def pseudonym(value: Column, key: Column) -> Column:
-    """The pseudonym of one value that ``PERSONAL`` matched; itself if it is not valid."""
+    """The pseudonym of one value that ``PERSONAL`` matches; itself if it is not valid."""
     name = F.substring_index(value, "@", 1)
     email = F.concat(permuted_text(name, key), F.substring(value, F.length(name) + 1, F.length(value)))
 
@@ -151,11 +175,10 @@ def pseudonym(value: Column, key: Column) -> Column:
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Columns doc_id, text with pseudonyms, and n_replaced, for every row of ``docs``."""
-    pattern = F.lit(PERSONAL)
-    found = docs.select("doc_id", "text", F.when(F.col("text").rlike(PERSONAL), F.regexp_extract_all(
-        "text", pattern, F.lit(0))).alias("found"))
+    found = docs.select("doc_id", "text", personal_pattern(F.col("text")).alias("pattern")).withColumn(
+        "found", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
     named = found.withColumn("names", F.transform("found", lambda v: pseudonym(v, F.lit(key))))
-    gaps = F.split("text", PERSONAL, -1)
+    gaps = F.split("text", F.col("pattern"), -1)
     pieces = F.zip_with(gaps, "names", lambda gap, name: F.concat(gap, F.coalesce(name, F.lit(""))))
     replaced = F.size(F.filter(F.arrays_zip("found", "names"), lambda p: p["found"] != p["names"]))
     return named.select(

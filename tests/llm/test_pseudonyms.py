@@ -56,6 +56,25 @@ def test_a_number_behind_a_phone_is_not_part_of_it(spark):
     assert all(got[i][1] == 1 and got[i][0] != p for i, p in enumerate(phones))
 
 
+def test_cards_are_found_among_other_numbers(spark):
+    cards = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "3782 822463 10005", "9807915762804495"]
+    around = ["{0} 123", "{0} 12/27", "{0} 12-27", "{0}-123", "{0} 1227", "12 {0}", "1234 {0}", "12/27 {0} 123",
+              "7 {0} 2024-02-29x", "+49 30 1234 5678 {0}", "{0} {0}"]
+    got = renamed(spark, cards + [a.format(c) for c in cards for a in around])
+    for i, card in enumerate(cards):
+        assert got[i][0] != card and luhn(got[i][0])
+        for j, form in enumerate(around):
+            text, count = got[len(cards) + i * len(around) + j]
+            assert text.endswith(form.format(got[i][0])[-len(card):]) if "+49" in form else \
+                text == form.format(got[i][0]), (card, form)
+            assert count == (2 if "+49" in form or form == "{0} {0}" else 1)
+
+
+def test_rows_of_numbers_stay(spark):
+    text = "2019 2020 2021 2022 2023 2024 and 10 20 30 40 50 60 70 81"
+    assert renamed(spark, [text])[0] == (text, 0)
+
+
 def test_invalid_values_and_odd_rows_stay(spark, odd_docs, no_docs):
     got = renamed(spark, INVALID)
     assert [got[i] for i in range(len(INVALID))] == [(v, 0) for v in INVALID]

@@ -2,13 +2,15 @@
 
 Three patterns find credentials of known form.  Keys without such a form look
 unlike anything people write, which two Markov models of character pairs
-measure: one learned from known secrets, one from ordinary identifiers.  A long
-run of key characters that is far likelier under the first is reported too.
+measure: one of secrets, one of ordinary identifiers.  A long run of key
+characters that is far likelier under the first is reported too.
 
-The models are trained on labelled strings.  ``labelled_strings`` takes them
-from a corpus: values that the patterns find, against long words.  Pairs are
-counted where the data lie, and only the table of counts reaches the driver.
-Without labelled secrets the models agree, and the patterns alone decide.
+Both models start from the samples in ``key_samples``: random keys of every usual
+alphabet, and identifiers with numbers.  Labelled strings add what is particular
+to a corpus; ``labelled_strings`` takes them from it: values that the patterns
+find, against long words.  Pairs are counted where the data lie, and only the
+table of counts reaches the driver.  The counts enter as frequencies with a fixed
+share, so the size of a corpus does not change what is taken for a secret.
 
 A null text is an empty one and has no secrets.  Repeated rows are each
 returned; an empty table gives an empty result.
@@ -28,10 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climalake.llm.batches import map_texts
+from climalake.llm.key_samples import pair_chances
 
 KINDS = ("assign", "access", "hex", "random")
 MIN_LENGTH = 16
 MIN_LOG_RATIO = 14.0
+CORPUS_SHARE = 0.25
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                      r"""([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -66,7 +70,9 @@ class PairModel:
     """Log-likelihood ratio of character pairs, secrets against identifiers."""
 
     def __init__(self, counts: np.ndarray):
-        chance = (counts + 0.5) / (counts + 0.5).sum(2, keepdims=True)
+        chance, seen = pair_chances(), counts.sum(2, keepdims=True)
+        learned = np.where(seen > 0, counts / np.maximum(seen, 1), chance)
+        chance = (1 - CORPUS_SHARE) * chance + CORPUS_SHARE * learned
         self.ratio = np.log(chance[1]) - np.log(chance[0])
 
     def score(self, value: str) -> float:
@@ -104,7 +110,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
 
 
 def train(samples: DataFrame) -> PairModel:
-    """Fit the models to labelled ASCII strings (value, secret)."""
+    """Adapt the models to labelled ASCII strings (value, secret)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * 128 * 128, np.int64)
         for batch in batches:

@@ -11,6 +11,10 @@ into eight blocks, and two fingerprints within 23 bits of each other differ by
 at most two bits in some block.  So lists of items by block value propose every
 item within that radius, and the exact similarity decides.
 
+Items are hashed where they lie.  Then the benchmark is searched for block by
+block: only one block's index is in memory, and its matches are stored before the
+next one is built.
+
 Null and empty documents leak nothing.  Items of under five words, null ones
 included, are too short to tell copying from chance and match nothing.  Repeated
 documents are each reported, and so are repeated items.  An empty table on either
@@ -24,16 +28,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from climalake.llm.batches import map_texts
+from climalake.llm.batches import map_texts, slices
 from climalake.llm.shingles import SHINGLE_WORDS, shingle_hashes, word_hashes
+from climalake.workspace import new_folder
 
 RADIUS = 23
 BLOCKS = 8
 REGION = 4096
-ITEMS_AT_ONCE = 20_000
+BLOCK_BYTES = 256 << 20
+_ITEM_BYTES, _SHINGLE_BYTES = 80_000, 400  # what an index holds for each
 _SCREEN = np.uint64((1 << 22) - 1)
+_ITEMS = "piece long, size long, item_id long, print long, shingles binary"
 _LEAKS = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 _NEAR = [m for m in range(256) if m.bit_count() <= RADIUS // BLOCKS]
 
@@ -56,23 +65,16 @@ def weighted_similarity(one: np.ndarray, other: np.ndarray) -> float:
 class PassageIndex:
     """Benchmark items by shingle, and by blocks of their fingerprints."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
-        words, begins = word_hashes(pa.array(texts, pa.string()))
-        self.ids, self.items = [], []
-        for item, a, b in zip(ids, begins[:-1], begins[1:]):
-            if b - a >= SHINGLE_WORDS:
-                self.ids.append(item)
-                self.items.append(shingle_hashes(words[a:b]))
+    def __init__(self, ids: list[int], items: list[np.ndarray], prints: list[int]):
+        self.ids, self.items, self.prints = ids, items, prints
         self.screen = np.zeros(int(_SCREEN) + 1, bool)
         self.sizes = defaultdict(set)
         self.blocks = defaultdict(list)
-        self.prints = []
         for at, item in enumerate(self.items):
             self.screen[item & _SCREEN] = True
             for shingle in item.tolist():
                 self.sizes[shingle].add(len(item))
-            self.prints.append(int(simhashes(item, len(item))[0]))
-            for block, value in enumerate(self.prints[-1].to_bytes(8, "little")):
+            for block, value in enumerate(prints[at].to_bytes(8, "little")):
                 for mask in _NEAR:
                     self.blocks[len(item), block, value ^ mask].append(at)
 
@@ -115,27 +117,58 @@ class PassageIndex:
                     found[at] = alike, first + start
 
 
+def _hashed_items(benchmark: DataFrame, limit: int) -> DataFrame:
+    """Shingles and fingerprint of every item, in numbered pieces of about ``limit`` bytes of index."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece, held = TaskContext.get().partitionId() << 32, 0
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            words, begins = word_hashes(part["text"])
+            rows = []
+            for item, a, b in zip(part["item_id"].to_pylist(), begins[:-1], begins[1:]):
+                if b - a < SHINGLE_WORDS:
+                    continue
+                shingles = shingle_hashes(words[a:b])
+                size = _ITEM_BYTES + _SHINGLE_BYTES * len(shingles)
+                if held and held + size > limit:
+                    piece, held = piece + 1, 0
+                held += size
+                rows.append((piece, size, item, int(simhashes(shingles, len(shingles)).view(np.int64)[0]),
+                             shingles.tobytes()))
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 4 + [pa.binary()])],
+                names=[c.split()[0] for c in _ITEMS.split(", ")])
+    return benchmark.where("text is not null").selectExpr(
+        "cast(item_id as long) item_id", "text").mapInArrow(run, _ITEMS)
+
+
 def _item_blocks(benchmark: DataFrame) -> Iterator[PassageIndex]:
-    """Indexes of at most ``ITEMS_AT_ONCE`` items, which bounds what a task must hold."""
-    ids, texts = [], []
-    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        ids.append(row.item_id)
-        texts.append(row.text)
-        if len(ids) == ITEMS_AT_ONCE:
-            yield PassageIndex(ids, texts)
-            ids, texts = [], []
-    if ids:
-        yield PassageIndex(ids, texts)
+    """Indexes of at most ``BLOCK_BYTES`` each, or of one item that is larger."""
+    spark = benchmark.sparkSession
+    folder = new_folder(spark, "benchmark-items")
+    _hashed_items(benchmark, BLOCK_BYTES // 4).write.parquet(folder)
+    items = spark.read.schema(_ITEMS).parquet(folder)
+    blocks, held = [], BLOCK_BYTES
+    for piece, size in items.groupBy("piece").agg(F.sum("size")).orderBy("piece").toLocalIterator():
+        if held + size > BLOCK_BYTES:
+            blocks, held = [*blocks, []], 0
+        blocks[-1].append(piece)
+        held += size
+    for pieces in blocks:
+        rows = items.where(F.col("piece").isin(pieces)).collect()
+        yield PassageIndex([r.item_id for r in rows], [np.frombuffer(r.shingles, np.uint64) for r in rows],
+                           [r.print & (1 << 64) - 1 for r in rows])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Columns doc_id, item_id, similarity, first_word and n_words for every leaked item.
 
-    A benchmark of over ``ITEMS_AT_ONCE`` items is searched for in several scans.
+    Each block of the benchmark takes one scan of ``docs``.
     """
     spark = docs.sparkSession
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    result = spark.createDataFrame([], _LEAKS)
+    folder = new_folder(spark, "benchmark-leaks")
+    spark.createDataFrame([], _LEAKS).write.parquet(folder)
     for index in _item_blocks(benchmark):
         shared = spark.sparkContext.broadcast(index)
 
@@ -159,5 +192,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)],
                 names=[c.split()[0] for c in _LEAKS.split(", ")])
-        result = result.unionByName(map_texts(texts, search, _LEAKS))
-    return result
+        map_texts(texts, search, _LEAKS).write.mode("append").parquet(folder)
+        shared.destroy()
+    return spark.read.schema(_LEAKS).parquet(folder)

@@ -1,5 +1,6 @@
 from collections import Counter
 
+from climalake.llm import decontamination
 from climalake.llm.decontamination import find_leaks
 
 
@@ -45,3 +46,19 @@ def test_edited_passages_and_odd_rows(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     assert found(docs, benchmark) == leaks_by_brute_force(docs.collect(), benchmark.collect())
     assert found(no_docs, benchmark) == {} == found(docs, benchmark.where("item_id < 0"))
+
+
+def test_a_large_benchmark_is_searched_for_in_bounded_blocks(spark, monkeypatch):
+    texts = [" ".join("w{0}x{1}".format(i, j) for j in range(20 + 200 * (i % 5 == 0))) for i in range(30)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string").repartition(7)
+    docs = spark.createDataFrame([(i, "a b " + t + " c") for i, t in enumerate(texts)], "doc_id long, text string")
+    sizes, blocks = [], decontamination._item_blocks
+
+    def watched(benchmark):
+        for index in blocks(benchmark):
+            sizes.append(sum(80_000 + 400 * len(s) for s in index.items))
+            yield index
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 800_000)
+    monkeypatch.setattr(decontamination, "_item_blocks", watched)
+    assert found(docs, items) == {(i, i): 1.0 for i in range(30)}
+    assert len(sizes) > 3 and max(sizes) <= 800_000

@@ -21,8 +21,14 @@ from climalake.workspace import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
-    tags = language_tagging.tag_documents(docs, language_tagging.fit(docs))
+    """Drop documents without any text in a language.
+
+    If no document is labelled, every text with a letter counts as one in a language.
+    """
+    model = language_tagging.fit(docs)
+    if not model.names:
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    tags = language_tagging.tag_documents(docs, model)
     return docs.join(tags.where("lang_pred != 'und'"), "doc_id", "left_semi").select(docs.columns)
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -30,3 +31,12 @@ def test_stages_drop_and_redact_planted_documents(spark, data_root, documents, s
     assert got == {first + 2: encode(prose[0], add_special_tokens=False).ids,
                    first + 5: encode(prose[2] + " [secret]", add_special_tokens=False).ids}
     assert kept.count() == kept.select("doc_id").distinct().count()
+
+
+def test_documents_without_any_language_label_stay_if_they_have_letters(spark, odd_docs, scratch):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    docs = docs.unionByName(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(
+        r.doc_id for r in odd_docs.collect() if any(map(str.isalpha, r.text or "")))

@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climalake.llm import (decontamination, language_tagging, near_duplicates, pair_merging,
-                           pseudonyms, secret_scan, token_counts, token_files, web_archives)
+from climalake.llm import (decontamination, importance_sampling, language_tagging, metric_tree,
+                           near_duplicates, pair_merging, pseudonyms, secret_scan, token_counts,
+                           token_files, web_archives)
+from climalake.llm.vectors import in_units
 from climalake.sources.tables import read_table
 from climalake.workspace import new_folder
 
@@ -102,3 +104,17 @@ def document_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings most alike to every fiftieth one."""
+    rows = in_units(read_table(spark, sf_dir, "embeddings"))
+    tree = metric_tree.build(rows, new_folder(spark, "metric-tree"), most=5)
+    return metric_tree.search(tree, rows.where("vec_id % 50 = 0"), 5)
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw a tenth of the longer documents, those like the benchmark more often."""
+    return importance_sampling.draw(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"),
+        new_folder(spark, "sample-weights"), percent=10, seed=2024, min_words=20)

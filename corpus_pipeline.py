@@ -19,17 +19,23 @@ from climalake.llm.queries import WORDS, tokenizer_path
 from climalake.sources.tables import read_table
 from climalake.workspace import new_folder
 
+LEAST_SCORE = 0.25
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language.
+    """Drop documents without any text in a language, and name the language of the others.
 
-    If no document is labelled, every text with a letter counts as one in a language.
+    Documents that come without ``lang`` get the predicted one.  A document is
+    dropped if it has no letter, or if no language accounts for ``LEAST_SCORE`` of
+    its words; texts that mix languages stay.  If no document is labelled, every
+    text with a letter counts as one in a language.
     """
     model = language_tagging.fit(docs)
     if not model.names:
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    tags = language_tagging.tag_documents(docs, model)
-    return docs.join(tags.where("lang_pred != 'und'"), "doc_id", "left_semi").select(docs.columns)
+    tagged = language_tagging.with_languages(docs.where("doc_id is not null"), model)
+    return (tagged.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

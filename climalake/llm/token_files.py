@@ -15,9 +15,10 @@ doc_id are kept, next to each other.  An empty table gives files without rows.
 
 from __future__ import annotations
 
-import functools
+import json
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +27,49 @@ from pyspark.sql import functions as F
 
 from climalake.llm.batches import slices
 from climalake.llm.words import WordTokens
+from climalake.llm.worker_memory import remembered
 
 ROW_GROUP = 1000
+SLICE_BYTES = 1 << 22
+TOGETHER = 50
+WORD_LIMIT = 800_000
 _FILE = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 
 
-@functools.lru_cache(maxsize=2)
 def _word_tokens(tokenizer_path: str) -> WordTokens:
+    """An encoder of words with the tokenizers library.
+
+    A call for each word costs more than its encoding.  Where the vocabulary marks
+    word ends, words of letters are encoded many at a time and cut apart there.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordTokens(lambda words: (
-        one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    suffix = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[i for word, i in vocabulary.items() if suffix and word.endswith(suffix)]] = True
+
+    def one_by_one(words: list[str]) -> list[bytes]:
+        return [array("I", one.ids).tobytes()
+                for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(words: list[str]) -> list[bytes]:
+        plain = [word for word in words if word.isalpha()]
+        groups = [" ".join(plain[at:at + TOGETHER]) for at in range(0, len(plain), TOGETHER)]
+        ids = np.array([i for group in tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+                        for i in group.ids], np.uint32)
+        ends = 4 * (np.flatnonzero(ends_word[ids]) + 1)
+        if len(ends) != len(plain):
+            return one_by_one(words)
+        data = ids.tobytes()
+        known = dict(zip(plain, (data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+        others = [word for word in words if word not in known]
+        known.update(zip(others, one_by_one(others)))
+        return [known[word] for word in words]
+    return WordTokens(encode, WORD_LIMIT)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2) -> None:
@@ -51,10 +81,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
     def encode(batches):
         before = 0
+        words = remembered(__name__, tokenizer_path, lambda: _word_tokens(tokenizer_path))
         for whole in batches:
-            for batch in slices(whole, "text"):
-                ids = [x + end for x in _word_tokens(tokenizer_path).of_texts(
-                    batch["text"].to_pylist())]
+            for batch in slices(whole, "text", SLICE_BYTES):
+                ids = [x + end for x in words.of_texts(batch["text"].to_pylist())]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(sizes)
                 offsets = np.concatenate([[0], ends]).astype(np.int32)

@@ -15,8 +15,8 @@ from collections.abc import Callable, Iterable
 WORD_LIMIT = 300_000
 WORDS_AT_ONCE = 20_000
 
-#: Punctuation from a letter to the end of the word, but for apostrophes, which begin endings.
-_TAIL = re.compile(rb"(?<=[a-z])([!-&(-/:-@[-`{-~]+)(?=[\t-\r ]|$)")
+#: Where punctuation follows a letter up to the end of the word; apostrophes begin endings instead.
+_TAIL = re.compile(rb"(?=[!-&(-/:-@[-`{-~])(?<=[a-z])(?=[!-&(-/:-@[-`{-~]+(?:[\t-\r ]|$))")
 
 
 def split_words(text: str) -> list[bytes]:
@@ -26,13 +26,13 @@ def split_words(text: str) -> list[bytes]:
     at white space, since case decides whether a string is special.
     """
     data = text.encode()
-    return data.split() if b"<|" in data else _TAIL.sub(rb" \1", data.lower()).split()
+    return data.split() if b"<|" in data else _TAIL.sub(b" ", data.lower()).split()
 
 
 class WordTokens:
     """Token ids of words as 32-bit numbers in the machine's byte order, remembered.
 
-    ``encode`` takes a list of words and gives their ids.  When the memory holds
+    ``encode`` takes a list of words and gives the ids of each, a list or such bytes.  When the memory holds
     over ``limit`` words, only those of the next texts stay, which costs time
     but changes no result.
     """
@@ -49,7 +49,8 @@ class WordTokens:
         new = list(seen.difference(self._known))
         for at in range(0, len(new), WORDS_AT_ONCE):
             part = new[at:at + WORDS_AT_ONCE]
-            self._known.update(zip(part, (array("I", ids).tobytes() for ids in
-                                          self._encode([word.decode() for word in part]))))
+            self._known.update(zip(part, (
+                ids if isinstance(ids, bytes) else array("I", ids).tobytes()
+                for ids in self._encode([word.decode() for word in part]))))
         find = self._known.__getitem__
         return [b"".join(map(find, words)) for words in split]

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from climalake.llm.worker_memory import make_room
+
 SLICE_BYTES = 1 << 20
 
 
@@ -48,6 +50,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
               schema: str, text: str = "text") -> DataFrame:
     """Apply ``function`` to slices of ``docs``; null texts reach it as empty ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room(function.__module__)
         for batch in batches:
             for part in slices(batch, text):
                 at = part.schema.get_field_index(text)

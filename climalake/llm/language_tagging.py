@@ -21,15 +21,19 @@ Repeated rows are each returned; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import uuid
 import zlib
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from climalake.llm.batches import map_texts
+from climalake.llm.batches import slices
+from climalake.llm.worker_memory import remembered
 
 FEATURES = 1 << 17
 STRETCH = 128
@@ -80,8 +84,14 @@ class LanguageModel:
     names: list[str]
     weights: np.ndarray
     links: np.ndarray
+    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    def __post_init__(self):
+
+class WordScores:
+    """Scores of words under a model, remembered for up to ``WORD_LIMIT`` words."""
+
+    def __init__(self, model: LanguageModel):
+        self.names, self.weights, self.links = model.names, model.weights, model.links
         self._places: dict[bytes, int] = {}
         self._scores = np.zeros((0, len(self.names)), np.float32)
         self._lettered = np.zeros(0, bool)
@@ -145,9 +155,14 @@ def sample(labelled: DataFrame, per_language: int) -> DataFrame:
             .groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("doc_id", "text", "lang"))
 
 
-def fit(labelled: DataFrame, per_language: int = 300, rounds: int = 3) -> LanguageModel:
-    """Learn from ``labelled`` (doc_id, text, lang), of which a bounded sample is read."""
-    rows = sorted(sample(labelled, per_language).where("text is not null").collect())
+def fit(labelled: DataFrame, per_language: int = 300, rounds: int = 3,
+        longest: int = 50_000) -> LanguageModel:
+    """Learn from ``labelled`` (doc_id, text, lang), of which a bounded sample is read.
+
+    The sample has no texts of over ``longest`` characters, so it fits any machine.
+    """
+    short = labelled.where(F.length("text") <= longest)
+    rows = sorted(sample(short, per_language).collect())
     names = sorted({r.lang for r in rows})
     model = LanguageModel(names, np.zeros((FEATURES, len(names))), np.zeros((len(names),) * 2))
     chance = np.random.Generator(np.random.PCG64(1))
@@ -197,19 +212,22 @@ def fit(labelled: DataFrame, per_language: int = 300, rounds: int = 3) -> Langua
     return model
 
 
-def tag_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Columns doc_id, lang_pred, score (mean word probability) and switches.
+def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with columns lang_pred, score (mean word probability) and switches.
 
     ``switches`` counts the places where the likeliest language changes from one
-    lettered word to the next.
+    lettered word to the next.  Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [*model.names, "und"]
+    docs = docs.drop("lang_pred", "score", "switches")
+    columns = docs.columns
 
     def tag(batch: pa.RecordBatch) -> pa.RecordBatch:
         langs, scores, switches = [], [], []
-        texts = batch["text"].to_pylist()
-        for chance, lettered in shared.value.label(texts) if model.names else [(None, [])] * len(texts):
+        texts = batch["text"].fill_null("").to_pylist()
+        words = remembered(__name__, shared.value.key, lambda: WordScores(shared.value))
+        for chance, lettered in words.label(texts) if words.names else [(None, [])] * len(texts):
             own = chance[lettered] if np.any(lettered) else np.zeros((0, 1))
             means = own.mean(0) if len(own) else np.zeros(1)
             best = int(means.argmax()) if len(own) else -1
@@ -217,7 +235,17 @@ def tag_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             scores.append(min(1.0, float(means[max(best, 0)])))
             switches.append(int(np.count_nonzero(np.diff(own.argmax(1)))))
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
-             pa.array(switches, pa.int64())], names=["doc_id", "lang_pred", "score", "switches"])
-    return map_texts(docs.selectExpr("cast(doc_id as long) doc_id", "text"), tag,
-                     "doc_id long, lang_pred string, score double, switches long")
+            [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+             pa.array(switches, pa.int64())], names=[*columns, "lang_pred", "score", "switches"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(tag, slices(batch, "text"))
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()),
+                         StructField("score", DoubleType()), StructField("switches", LongType())])
+    return docs.mapInArrow(run, schema)
+
+
+def tag_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Columns doc_id, lang_pred, score and switches of :func:`with_languages`."""
+    return with_languages(docs.selectExpr("cast(doc_id as long) doc_id", "text"), model).drop("text")

@@ -16,7 +16,6 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import json
 import unicodedata
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame
 
 from climalake.llm.batches import map_texts, slices
 from climalake.llm.words import WordTokens
+from climalake.llm.worker_memory import remembered
 
 SLICE_IDS = 1 << 18
 _NEVER = np.int64(1) << 60
@@ -192,13 +192,11 @@ class PairMerger:
         return proposed
 
 
-@functools.lru_cache(maxsize=2)
 def merger(tokenizer_path: str) -> PairMerger:
     """The encoder of a tokenizer file, built once in each process."""
-    return PairMerger(tokenizer_path)
+    return remembered(__name__, ("merger", tokenizer_path), lambda: PairMerger(tokenizer_path))
 
 
-@functools.lru_cache(maxsize=2)
 def token_strings(tokenizer_path: str) -> dict[int, str]:
     """The string of every token id, special ones included."""
     spec = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -206,9 +204,9 @@ def token_strings(tokenizer_path: str) -> dict[int, str]:
         t["id"]: t["content"] for t in spec["added_tokens"]}
 
 
-@functools.lru_cache(maxsize=2)
 def _word_tokens(tokenizer_path: str) -> WordTokens:
-    return WordTokens(merger(tokenizer_path).encode_words)
+    return remembered(__name__, ("words", tokenizer_path),
+                      lambda: WordTokens(merger(tokenizer_path).encode_words))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -227,7 +225,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode_texts(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     """Columns doc_id, ids and decoded for every row of ids: token strings with a space between."""
     def decode(batches):
-        find = token_strings(tokenizer_path).__getitem__
+        find = remembered(__name__, ("strings", tokenizer_path),
+                          lambda: token_strings(tokenizer_path)).__getitem__
         for whole in batches:
             for batch in slices(whole, "ids", SLICE_IDS):
                 texts = [" ".join(map(find, x.values.to_pylist())) for x in batch["ids"]]

@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climalake.llm.batches import map_texts
+from climalake.llm.batches import map_texts, slices
 from climalake.llm.key_samples import pair_chances
+from climalake.llm.worker_memory import make_room
 
 KINDS = ("assign", "access", "hex", "random")
 MIN_LENGTH = 16
@@ -160,7 +161,8 @@ def redact(docs: DataFrame, model: PairModel, mark: str = "[secret]") -> DataFra
         return "".join([*out, text[done:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        make_room(__name__)
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             texts = pa.array([clean(t) for t in batch.column(at).to_pylist()], pa.string())
             yield batch.set_column(at, batch.schema.field(at), texts)
     return docs.mapInArrow(run, docs.schema)

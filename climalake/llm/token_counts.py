@@ -13,7 +13,6 @@ returned; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from pathlib import Path
 
@@ -23,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climalake.llm.batches import map_texts
+from climalake.llm.worker_memory import remembered
 from climalake.workspace import new_folder
 
 _CACHE = "content binary, n_tokens long"
 
 
-@functools.lru_cache(maxsize=4)
 def _processor(model_path: str) -> sentencepiece.SentencePieceProcessor:
-    return sentencepiece.SentencePieceProcessor(model_file=model_path)
+    return remembered(__name__, model_path,
+                      lambda: sentencepiece.SentencePieceProcessor(model_file=model_path))
 
 
 def tokenizer_version(model_path: str) -> str:

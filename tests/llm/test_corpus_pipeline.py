@@ -40,3 +40,13 @@ def test_documents_without_any_language_label_stay_if_they_have_letters(spark, o
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(
         r.doc_id for r in odd_docs.collect() if any(map(str.isalpha, r.text or "")))
+
+
+def test_language_stage_names_unlabelled_documents(spark, documents, scratch):
+    """The label of every other document is taken away for the test."""
+    docs = documents.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    right = kept.where("doc_id % 2 = 1 and length(text) > 200").join(
+        documents.select("doc_id", F.col("lang").alias("true")), "doc_id").agg(
+            F.avg((F.col("lang") == F.col("true")).cast("int")), F.count("lang")).first()
+    assert right[0] > 0.95 and right[1] > 20

@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from climalake.llm.language_tagging import fit, marginals, tag_documents
+from climalake.llm.language_tagging import WordScores, fit, marginals, tag_documents
 
 
 def test_marginals_equal_the_sum_over_all_labellings():
@@ -31,7 +31,7 @@ def test_held_out_documents_and_code_switching(spark, data_root):
     assert right > 0.97
     by_lang = {r.lang: r.text for r in tested.where("length(text) > 400").collect()}
     mixed = " ".join(by_lang["en"].split()[:40] + by_lang["de"].split()[:40])
-    chance, _ = model.label([mixed])[0]
+    chance, _ = WordScores(model).label([mixed])[0]
     names = np.array(model.names)[chance.argmax(1)]
     assert (names[:38] == "en").mean() > 0.9 and (names[42:] == "de").mean() > 0.9
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SIGNED_DIGITS = r"^-?[0-9]+$"
+# The observation files' mark of a missing value.
+MISSING = -9999
+
+# Not ``$``, which also matches before a line break at the end.
+_SIGNED_DIGITS = r"\A-?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -23,6 +27,11 @@ def parse_int64(col: Column | str) -> Column:
     return F.when(t.rlike(_SIGNED_DIGITS), t.try_cast("bigint"))
 
 
+def measured(col: Column | str) -> Column:
+    """A measure, or NULL where it holds the mark of a missing value."""
+    return F.when(_c(col) != MISSING, _c(col))
+
+
 def tenths(col: Column | str, scale: str = "decimal(12,1)") -> Column:
     """Tenths of a unit to the unit, exactly, as a decimal."""
     return (_c(col).cast("decimal(11,0)") / F.lit(10)).cast(scale)
@@ -38,9 +47,18 @@ def rounded_quotient(total: Column, n: Column, scale: int, out: str = "decimal(7
     return F.when(n > 0, (signed.cast("decimal(38,0)") / F.lit(100)).cast(out))
 
 
-def in_parts(col: Column | str, parts: int) -> Column:
-    """A double as a whole number of 1/``parts``."""
-    return F.rint(_c(col) * F.lit(parts)).cast("decimal(38,0)")
+def sum_in_parts(col: Column | str, parts: int) -> Column:
+    """Aggregate: exact sum of doubles that are whole numbers of 1/``parts``, in those parts.
+
+    Ordinary values add up as 64-bit integers, far from overflow even for a million
+    rows in a group.  Only values beyond any real measurement need wide decimals.
+    """
+    value = _c(col) * F.lit(parts)
+    ordinary = F.abs(_c(col)) <= F.lit(10_000)
+    small = F.sum(F.when(ordinary, F.rint(value).cast("bigint")))
+    large = F.sum(F.when(~ordinary, F.rint(value).cast("decimal(38,0)")))
+    zero = F.lit(0).cast("decimal(38,0)")
+    return F.coalesce(small.cast("decimal(38,0)"), zero) + F.coalesce(large, zero)
 
 
 def rounded_mean(col: Column | str, divisor: int = 1, out: str = "decimal(7,2)",
@@ -51,5 +69,5 @@ def rounded_mean(col: Column | str, divisor: int = 1, out: str = "decimal(7,2)",
     doubles needs ``parts``: its values are multiples of 1/``parts``.  A group
     without values gives NULL.
     """
-    c = _c(col) if parts == 1 else in_parts(col, parts)
-    return rounded_quotient(F.sum(c), F.count(c), divisor * parts, out)
+    total = F.sum(_c(col)) if parts == 1 else sum_in_parts(col, parts)
+    return rounded_quotient(total, F.count(_c(col)), divisor * parts, out)

@@ -81,13 +81,15 @@ def clean_observations(raw: DataFrame, prefix: str = DEFAULT_COUNTRY,
         F.coalesce(in_file_year(), F.lit(False))).select(*cols)
 
 
-def stage_observations(lake: DataFrame, elements: Sequence[str] = DAILY_ELEMENTS) -> DataFrame:
+def stage_observations(lake: DataFrame, elements: Sequence[str] = DAILY_ELEMENTS,
+                       keep: Sequence[str] = ()) -> DataFrame:
     """Typed staging rows of the daily elements.
 
     Keeps rows whose element is exactly one of ``elements`` and whose value,
     with surrounding spaces removed, is a plain signed 64-bit integer (the
     sentinel -9999 is such an integer and stays).  Columns: station_id,
-    obs_date, element, data_value (bigint), m_flag, s_flag, obs_time.
+    obs_date, element, data_value (bigint), m_flag, s_flag, obs_time and those
+    named in ``keep``.
     """
     value = parse_int64("data_value")
     return (lake.where(F.col("element").isin(list(elements)))
@@ -96,7 +98,7 @@ def stage_observations(lake: DataFrame, elements: Sequence[str] = DAILY_ELEMENTS
                 F.col("date").alias("obs_date"),
                 F.col("element"),
                 value.alias("data_value"),
-                F.col("m_flag"), F.col("s_flag"), F.col("obs_time"),
+                F.col("m_flag"), F.col("s_flag"), F.col("obs_time"), *keep,
             ).where(F.col("data_value").isNotNull()))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climalake.functions.numbers import in_parts, rounded_mean, rounded_quotient, tenths
+from climalake.functions.numbers import rounded_mean, rounded_quotient, sum_in_parts, tenths
 
 LOCATION_KEYS = ["region", "region_lat", "region_lon", "city"]
 # A daily mean is a sum of whole tenths over its number of reports.  Every fraction with up to
@@ -37,12 +37,12 @@ def _by_station(daily: DataFrame, **period) -> DataFrame:
     Rows are summed before they meet the locations, so the join sees a row per
     station and period, and a station with many rows is spread over all tasks.
     """
-    measures = {"tmin": F.col("tmin"), "tmax": F.col("tmax"), "prcp": F.col("prcp"),
-                "snwd": F.col("snwd"), "tavg": in_parts("tavg", TAVG_PARTS)}
+    whole = ["tmin", "tmax", "prcp", "snwd"]
     return daily.groupBy("station_id", *(c.alias(name) for name, c in period.items())).agg(
         F.min("tmin").alias("tmin"), F.max("tmax").alias("tmax"), F.max("snwd").alias("snwd"),
-        *(F.sum(c).alias("sum_" + name) for name, c in measures.items()),
-        *(F.count(c).alias("n_" + name) for name, c in measures.items()))
+        *(F.sum(name).alias("sum_" + name) for name in whole),
+        sum_in_parts("tavg", TAVG_PARTS).alias("sum_tavg"),
+        *(F.count(name).alias("n_" + name) for name in [*whole, "tavg"]))
 
 
 def _mean(name: str, scale: int = 10, out: str = "decimal(7,2)"):
@@ -198,3 +198,24 @@ def monthly_normals(monthly: DataFrame, first_year: int = 1991, last_year: int =
         F.min("avg_tmax").alias("lowest_tmax"),
         F.max("avg_tmax").alias("highest_tmax"),
         F.avg(F.col("total_prcp").cast("double")).alias("normal_prcp"))
+
+
+def climate_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Measures of the monthly climate that differ between two versions of it.
+
+    One row per district month and measure, with its old and new value.  NULL
+    against a value differs; ``new_month`` marks months that were absent before.
+    Both versions are grouped together, which matches NULL keys and needs no join.
+    """
+    keys = [*LOCATION_KEYS, "year", "month"]
+    measures = [c for c in after.columns if c not in keys]
+    values = F.struct(*(F.col(c).cast("decimal(10,2)").alias(c) for c in measures))
+    versions = before.select(*keys, values.alias("old"), F.lit(None).cast(
+        after.select(values.alias("v")).schema["v"].dataType).alias("new")).unionByName(
+            after.select(*keys, F.lit(None).alias("old"), values.alias("new")))
+    both = versions.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    changes = F.array(*(F.struct(F.lit(c).alias("measure"), F.col("old")[c].alias("old_value"),
+                                 F.col("new")[c].alias("new_value")) for c in measures))
+    return (both.select(*keys, F.col("old").isNull().alias("new_month"), F.inline(changes))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select(*keys, "measure", "old_value", "new_value", "new_month"))

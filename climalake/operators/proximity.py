@@ -154,6 +154,17 @@ def nearest_stations(points: DataFrame, k: int = 3, start_km: float | None = Non
         "station_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance_km")
 
 
+def pairs_within(probes: DataFrame, targets: DataFrame, distance_km: float) -> DataFrame:
+    """Pairs of a probe and a target (station_id, latitude, longitude) within a distance.
+
+    Columns: cell (the probe's id), station_id (the target's) and distance_km.
+    """
+    size = max(chord_length(distance_km) * (1 + 1e-9), 1e-12)
+    pairs = _window_pairs(_on_sphere(probes), _on_sphere(targets), size, keep_self=True)
+    return pairs.where(F.col("distance_km") <= F.lit(float(distance_km))).select(
+        F.col("station_id").alias("cell"), F.col("neighbor_id").alias("station_id"), "distance_km")
+
+
 def proximity_links(points: DataFrame, distance_km: float) -> DataFrame:
     """Unordered station pairs (a < b) within ``distance_km`` of each other."""
     pts = _on_sphere(points)

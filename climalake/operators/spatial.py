@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from climalake.functions.geo import haversine_km
 from climalake.schemas import DISTRICT_LAYER, REGION_LAYER
 
 DEFAULT_BAND_DEGREES = 0.5
@@ -71,6 +72,35 @@ def polygon_centroids(vertices: DataFrame) -> DataFrame:
     )
 
 
+def shared_borders(vertices: DataFrame) -> DataFrame:
+    """Ordered pairs of features with a common border, and its length in km.
+
+    Two features are neighbours if they share an edge with exactly equal ends, in
+    either direction and on a shell or a hole; meeting in a point isn't enough.
+    Features are told apart by feature_id, as names repeat or are missing.  Columns:
+    feature_id, region, neighbor_id, neighbor, border_km.
+    """
+    ends = [F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in (("x1", "y1"), ("x2", "y2"))]
+    edges = (ring_edges(vertices).where("x1 != x2 or y1 != y2")
+             .select("feature_id", F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct())
+    # An edge has one feature on each side, or a few more where features overlap.
+    sides = edges.groupBy("a", "b").agg(F.sort_array(F.collect_list("feature_id")).alias("ids"))
+    pairs = (sides.where(F.size("ids") > 1)
+             .select("a", "b", "ids", F.posexplode("ids").alias("at", "one"))
+             .select("a", "b", "one", F.explode(F.slice(
+                 "ids", F.col("at") + 2, F.size("ids"))).alias("other")))
+    borders = pairs.groupBy("one", "other").agg(F.sum(
+        haversine_km("a.y", "a.x", "b.y", "b.x")).alias("border_km"))
+    both = borders.select(F.inline(F.array(
+        F.struct(F.col("one").alias("feature_id"), F.col("other").alias("neighbor_id"), "border_km"),
+        F.struct(F.col("other").alias("feature_id"), F.col("one").alias("neighbor_id"), "border_km"))))
+    names = vertices.select("feature_id", "name").distinct()
+    return (both.join(names.withColumnRenamed("name", "region"), "feature_id")
+            .join(names.select(F.col("feature_id").alias("neighbor_id"), F.col("name").alias("neighbor")),
+                  "neighbor_id")
+            .select("feature_id", "region", "neighbor_id", "neighbor", "border_km"))
+
+
 def banded_edges(vertices: DataFrame, band_degrees: float = DEFAULT_BAND_DEGREES) -> DataFrame:
     """Edges listed once per latitude band they touch, with their bounds and layer."""
     b = F.lit(float(band_degrees))

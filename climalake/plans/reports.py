@@ -150,9 +150,9 @@ def station_climate_clusters(spark: SparkSession, base_dir: str, k: int = 5) ->
 
 
 def _neighbours(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    from climalake.plans.stations import _unique_points
+    from climalake.plans.stations import unique_points
 
-    return nearest_stations(_unique_points(spark, base_dir), k)
+    return nearest_stations(unique_points(spark, base_dir), k)
 
 
 def _stored_maxima(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -73,14 +73,23 @@ def region_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     return spatial.polygon_centroids(v.where(F.col("layer") == REGION_LAYER))
 
 
-def stored_locations(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
-    """Place the stations once: export a five-column CSV, and load it as the location table.
+def region_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regions that border each other, and along what length."""
+    v = inputs.boundary_vertices(spark, base_dir)
+    return spatial.shared_borders(v.where(F.col("layer") == REGION_LAYER))
+
 
-    Jobs read the stored table, so that none repeats the spatial join.
-    """
-    exported = write_csv(inputs.station_locations(spark, base_dir), folder + "/locations-csv")
+def store_locations(spark: SparkSession, located: DataFrame, folder: str,
+                    table: str = "station_locations") -> DataFrame:
+    """Export located stations as a five-column CSV, and load it as the location table."""
+    exported = write_csv(located, folder + "/locations-csv")
     loaded = read_typed_csv(spark, exported, LOCATION_SCHEMA)
-    return spark.read.parquet(materialize(loaded, folder + "/station_locations"))
+    return spark.read.parquet(materialize(loaded, "{0}/{1}".format(folder, table)))
+
+
+def stored_locations(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Place the stations once; jobs read the stored table, so that none repeats the spatial join."""
+    return store_locations(spark, inputs.station_locations(spark, base_dir), folder)
 
 
 def locate_stations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,7 +134,7 @@ def station_location_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.where((F.col("region_matches") > 1) | (F.col("district_matches") > 1))
 
 
-def _unique_points(spark: SparkSession, base_dir: str) -> DataFrame:
+def unique_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stations with both coordinates; ids with more than one coordinate pair left out."""
     st = inputs.station_rows(spark, base_dir).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -136,10 +145,10 @@ def _unique_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nearest_stations(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Each station's k nearest other stations by great-circle distance."""
-    return _nearest(_unique_points(spark, base_dir), k)
+    return _nearest(unique_points(spark, base_dir), k)
 
 
 def station_proximity_groups(spark: SparkSession, base_dir: str,
                              distance_km: float = 25.0) -> DataFrame:
     """Connected groups of stations linked by chains of short distances."""
-    return _groups(_unique_points(spark, base_dir), distance_km)
+    return _groups(unique_points(spark, base_dir), distance_km)

@@ -11,6 +11,7 @@ from climalake.operators.daily import merge_daily
 from climalake.plans import daily as daily_plans
 from climalake.plans import inputs
 from climalake.schemas import DAILY_SCHEMA
+from climalake.sources import daily_table
 from climalake.sources.daily_table import read_daily_table, upsert_daily_table, write_daily_table
 
 D = dt.date
@@ -47,8 +48,10 @@ def test_merge_replaces_all_measures_and_keeps_repeats(spark):
 
 
 def _files(path, year):
-    return {os.path.basename(p): os.path.getmtime(p)
-            for p in glob.glob(os.path.join(path, "year=%d" % year, "*.parquet"))}
+    found = {os.path.relpath(p, path): os.path.getmtime(p) for p in glob.glob(
+        os.path.join(path, "data", "version=*", "year=%d" % year, "*.parquet"))}
+    assert found
+    return found
 
 
 def test_upsert_rewrites_only_touched_years_and_is_idempotent(spark, scratch):
@@ -70,6 +73,31 @@ def test_upsert_rewrites_only_touched_years_and_is_idempotent(spark, scratch):
     assert ("RS1", D(2019, 6, 1), 1, 2, 1.5, 3, 4, 5) in once
 
 
+@pytest.mark.parametrize("step", ["_write_version", "_publish"])
+def test_upsert_that_stops_halfway_loses_nothing_and_can_be_repeated(spark, scratch, monkeypatch, step):
+    path = scratch + "/daily"
+    old = [("RS1", D(2020, 6, 1), 1, 2, 1.5, 3, 4, 5), ("RS9", D(2020, 7, 1), 1, 2, 1.5, 3, 4, 5)]
+    write_daily_table(_daily(spark, old), path)
+    src = _daily(spark, [("RS1", D(2020, 6, 1), 5, 6, 5.5, 0, 0, 0)])
+    whole_step = getattr(daily_table, step)
+
+    def stop_after_writing(*args):
+        if step == "_write_version":
+            whole_step(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(daily_table, step, stop_after_writing)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_daily_table(spark, path, src, scratch + "/staging")
+    assert _rows(read_daily_table(spark, path)) == sorted(old, key=str)
+    upsert_daily_table(spark, path, src, scratch + "/staging")
+    assert _rows(read_daily_table(spark, path)) == sorted(
+        [("RS1", D(2020, 6, 1), 5, 6, 5.5, 0, 0, 0), old[1]], key=str)
+    write_daily_table(_daily(spark, old[1:]), path)
+    assert _rows(read_daily_table(spark, path)) == old[1:]
+
+
 def test_upsert_rejects_repeated_source_keys(spark, scratch):
     path = scratch + "/daily"
     write_daily_table(_daily(spark, [("RS1", D(2020, 6, 1), 1, 2, 1.5, 3, 4, 5)]), path)

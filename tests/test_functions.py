@@ -14,6 +14,7 @@ from climalake.functions import (
     rounded_mean,
     strip_ws,
 )
+from climalake.functions.numbers import sum_in_parts
 
 
 def test_compact_dates_are_strict(spark):
@@ -75,3 +76,15 @@ def test_fixed_width_short_lines(spark):
     got = [tuple(r) for r in df.select(*fixed_width_fields("line", ["c", "n"], [1, 4]))
            .collect()]
     assert got == [("AB", "name here"), ("CD", None), ("EF", "X")]
+
+
+def test_a_value_that_ends_in_a_line_break_is_no_integer(spark):
+    rows = [("12",), (" 12 ",), ("12\n",), ("12\r",), ("12\r\n",), ("\n12",), ("-9999",)]
+    got = spark.createDataFrame(rows, "v string").select(parse_int64("v").alias("v")).collect()
+    assert [r.v for r in got] == [12, 12, None, None, None, None, -9999]
+
+
+def test_sum_in_parts_is_exact_for_any_size(spark):
+    rows = [(0.25,), (-10_000.5,), (9e18,), (None,)]
+    total = spark.createDataFrame(rows, "v double").agg(sum_in_parts("v", 4).alias("s")).first().s
+    assert total == 1 - 40_002 + 4 * 9 * 10 ** 18

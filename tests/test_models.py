@@ -116,3 +116,14 @@ def test_breakpoints_are_found_in_the_tables(spark, base):
     assert found
     for r in found:
         assert r.t_stat > 8.0 and r.years >= 10 and r.break_year is not None
+
+
+def test_the_missing_value_mark_is_no_temperature(spark):
+    # Made-up days of two stations; one maximum is marked as missing.
+    rows = [(s, dt.date(2020, 1, 1) + dt.timedelta(n), 100 + n, 5) for s in "AB" for n in range(40)]
+    marked = rows[:-1] + [("B", rows[-1][1], -9999, -9999)]
+    profile = lambda r: models.monthly_profiles(spark.createDataFrame(r, DAILY)).orderBy("station_id").collect()
+    assert profile(marked) == profile(rows[:-1])
+    near = spark.createDataFrame([("B", "A", 1.0)], "station_id string, neighbor_id string, distance_km double")
+    got = models.impute_missing_tmax(spark.createDataFrame(marked, DAILY), near).collect()
+    assert [(r.obs_date, r.tmax_estimate) for r in got] == [(rows[-1][1], 139.0)]

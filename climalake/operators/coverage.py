@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REGION_KEYS = ["region", "region_lat", "region_lon"]
@@ -49,6 +49,40 @@ def approx_region_year_station_counts(daily: DataFrame, locations: DataFrame,
             .withColumn("country", F.lit(country).cast("string")))
 
 
+def coverage_sketches(daily: DataFrame, locations: DataFrame, precision: int = 14) -> DataFrame:
+    """One small summary of the reporting stations per region and year.
+
+    Yearly station counts can't be added up, as most stations report every year.
+    These sketches can be merged over any regions and years.  ``precision`` is the
+    binary logarithm of a sketch's size: 14 takes 16 KiB at most and errs by about
+    one percent.
+    """
+    regions = locations.select("station_id", "region").distinct()
+    return station_years(daily).join(regions, "station_id").groupBy("region", "year").agg(
+        F.hll_sketch_agg("station_id", precision).alias("stations"))
+
+
+def merged_station_count() -> Column:
+    """Aggregate over stored sketches: how many different stations they hold together."""
+    return F.hll_sketch_estimate(F.hll_union_agg("stations"))
+
+
+def merged_station_counts(sketches: DataFrame) -> DataFrame:
+    """Different stations per region and decade, per region, per decade and in all.
+
+    ``scope`` names the grouping: region_decade, region, decade or all.  Columns it
+    doesn't group by are NULL; stations outside all regions form a NULL region too.
+    """
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    by_decade = sketches.select("region", decade.alias("decade"), "stations")
+    scope = F.element_at(F.array(*map(F.lit, ("region_decade", "region", "decade", "all"))),
+                         F.grouping_id().cast("int") + 1)
+    columns = [F.col("region"), F.col("decade")]
+    counts = by_decade.groupingSets([columns, columns[:1], columns[1:], []], *columns).agg(
+        scope.alias("scope"), merged_station_count().alias("station_count"))
+    return counts.where("station_count > 0").select("scope", "region", "decade", "station_count")
+
+
 def decade_station_counts(daily: DataFrame, locations: DataFrame, every: int = 10) -> DataFrame:
     """Distinct stations per region in years divisible by ``every`` (single years)."""
     sy = station_years(daily.where(F.year("obs_date") % every == 0))

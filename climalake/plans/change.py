@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climalake.operators import change as ops
+from climalake.operators import indices
 from climalake.operators.spatial import polygon_centroids
 from climalake.plans import inputs
 from climalake.plans.stations import stations_in_regions, unique_points
-from climalake.schemas import REGION_LAYER
+from climalake.schemas import DEFAULT_COUNTRY, REGION_LAYER
 
 
 def region_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,3 +40,17 @@ def temperature_change_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 def precipitation_return_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily precipitation expected once in 10, 50 and 100 years, per station."""
     return ops.precipitation_return_levels(inputs.refreshed_daily(spark, base_dir))
+
+
+def drought_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unusually dry or wet each region was over three months."""
+    regions = region_vertices(spark, base_dir).select(
+        "feature_id", F.col("name").alias("region")).distinct()
+    return indices.drought_index(inputs.refreshed_daily(spark, base_dir),
+                                 region_members(spark, base_dir), regions)
+
+
+def climate_zone_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Climate zone of the country's stations in 1961-1990 and in 1991-2020."""
+    return indices.climate_zone_shift(inputs.refreshed_daily(spark, base_dir).where(
+        F.col("station_id").startswith(DEFAULT_COUNTRY)))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from climalake.operators import coverage as ops
 from climalake.plans import inputs
+from climalake.sources.sinks import materialize
+from climalake.workspace import new_folder
 
 
 def reported_years(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,3 +91,11 @@ def station_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Station count per tenth year for the default list of regions."""
     counts = _counts(spark, base_dir).cache()
     return ops.station_heatmap(counts)
+
+
+def coverage_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a station sketch per region and year, and count decades and regions from them."""
+    sketches = ops.coverage_sketches(reported_years(spark, base_dir),
+                                     inputs.station_locations(spark, base_dir))
+    stored = materialize(sketches, new_folder(spark, "coverage-sketches"))
+    return ops.merged_station_counts(spark.read.parquet(stored))

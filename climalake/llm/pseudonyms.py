@@ -5,7 +5,9 @@ dates, and validates them: card numbers by check digit, addresses by their
 parts, dates by the calendar.  What passes is replaced by another value of the
 same format, chosen by a keyed permutation.  The same value gets the same
 pseudonym in every document, so records stay linked, and two values never share
-one.  What fails validation stays as it is.
+one.  That holds for any layout: spaces, brackets, hyphens, a trunk zero in
+brackets, the case of an e-mail address and the order of a date are put back after
+the bare value was permuted.  What fails validation stays as it is.
 
 A value ends where the next one begins, also when only a space parts them.  One
 case stays open: where phone numbers differ in length and are written in groups
@@ -16,20 +18,25 @@ half in turn is shifted by a keyed hash of the other.  Letters move among
 letters and digits among digits.  Card numbers get a new check digit, addresses
 move within 32 bits, and dates within the years 1900 to 2099.
 
-Everything is a column expression.  Null texts stay null and count no
+Long texts are searched in sections that end between two words, where no value can
+lie, so the work grows with the length of a text and not with its square.
+
+Everything is a column expression.  The key comes from a subquery, so that plans
+and event logs don't show it.  Null texts stay null and count no
 replacements; repeated rows and empty tables need no special care.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-_DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
+_DAY_LAST, _DAY_FIRST = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])", r"(?<![\w.])\d{2}\.\d{2}\.\d{4}(?!\w|\.\d)"
+_DATE = "(?:{0}|{1})".format(_DAY_LAST, _DAY_FIRST)
 # A phone or card number ends before a value of another kind.
 _NEXT = r"[ .-](?:{0}|{1}|{2})".format(_EMAIL, _ADDRESS, _DATE)
 _OTHER = r"(?:{0}|[ .-]\d{{13}}|[ .-]<cards>)".format(_NEXT)
@@ -43,6 +50,8 @@ _AREA = r"\d{1,3}(?:[ .-]?\(0\))?[ .-]?(?:\(\d{1,4}\)|\d{1,4})"
 _BLOCK = _AREA + r"(?!{0})[ .-]?(?:\d{{6,8}}(?:-\d{{1,4}})?|\d{{3,4}}[.-]\d{{3,4}})(?![.-]?\d)".format(_OTHER)
 _GROUPS = _AREA + r"(?:(?!{0})[ .-]?\d{{2,4}}){{2,4}}".format(_OTHER)
 _PHONE = r"(?<![\w+])\+(?:{0}|{1}|{2})(?!\d)".format(_FIXED, _BLOCK, _GROUPS)
+# Country codes have one, two or three digits, which their first ones tell.
+_COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _DIGITS = r"(?<![\w.-])\d(?:(?!{0}|[ -]<cards>)[ -]?\d){{12,18}}(?![\w-])".format(_NEXT)
 # Places of <cards> take the valid card numbers of the text at hand, as a pattern cannot test check digits.
 PERSONAL = "|".join((_EMAIL, _PHONE, _ADDRESS, _DATE, "<cards>", _DIGITS))
@@ -54,6 +63,8 @@ _LAYOUTS = [r"\d{13,19}"] + [r"(?![01]|20)" + groups for groups in (
     r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{4}([ -])\d{6}\2\d{5}", r"\d{4}([ -])\d{6}\2\d{4}",
     r"\d{4}([ -])\d{3}\2\d{3}\2\d{3}", r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{3}")]
 
+_SECTION = r"(?s).{1500,}?[A-Za-z] (?=[A-Za-z])|.+"
+
 _FIRST_DAY, _WEEKS, _WEEKDAYS = "1900-01-01", 10435, 7  # to 2099-12-30
 
 
@@ -147,22 +158,29 @@ def personal_pattern(text: Column) -> Column:
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one value that ``PERSONAL`` matches; itself if it is not valid."""
     name = F.substring_index(value, "@", 1)
-    email = F.concat(permuted_text(name, key), F.substring(value, F.length(name) + 1, F.length(value)))
+    letters = F.split(permuted_text(F.lower(name), key), "")
+    cased = F.transform(letters, lambda letter, place: F.when(
+        F.substring(name, place + 1, F.lit(1)).rlike("[A-Z]"), F.upper(letter)).otherwise(letter))
+    email = F.concat(F.array_join(cased, ""), F.substring(value, F.length(name) + 1, F.length(value)))
 
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[^0-9])", 0)
-    rest = F.substring(value, F.length(country) + 1, F.length(value))
-    phone = F.concat(country, _refilled(rest, permuted_text(_digits(rest), key)))
+    bare = F.replace(value, F.lit("(0)"), F.lit("(o)"))
+    country = F.regexp_extract(_digits(bare), _COUNTRY, 0)
+    number = F.substring(_digits(bare), F.length(country) + 1, F.length(bare))
+    phone = F.replace(_refilled(bare, F.concat(country, permuted_text(number, key))), F.lit("(o)"), F.lit("(0)"))
 
     parts = F.transform(F.split(value, r"\."), lambda p: p.try_cast("int"))
-    number = F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a * 256 + b)
-    moved = permuted_number(number, key, 1 << 16, 1 << 16)
+    whole = F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a * 256 + b)
+    moved = permuted_number(whole, key, 1 << 16, 1 << 16)
     octets = [F.pmod(F.shiftright(moved, s), F.lit(256)).cast("string") for s in (24, 16, 8, 0)]
     address = F.when(F.forall(parts, lambda p: p < 256), F.concat_ws(".", *octets)).otherwise(value)
 
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
-    another = permuted_number(day.cast("long"), key, _WEEKS, _WEEKDAYS).cast("int")
-    date = F.when(day.between(0, _WEEKS * _WEEKDAYS - 1), F.date_format(
-        F.date_add(F.lit(_FIRST_DAY).cast("date"), another), "yyyy-MM-dd")).otherwise(value)
+    day = F.datediff(F.coalesce(F.try_to_date(value, "yyyy-MM-dd"), F.try_to_date(value, "dd.MM.yyyy")),
+                     F.lit(_FIRST_DAY).cast("date"))
+    another = F.date_add(F.lit(_FIRST_DAY).cast("date"), permuted_number(
+        day.cast("long"), key, _WEEKS, _WEEKDAYS).cast("int"))
+    date = F.when(day.between(0, _WEEKS * _WEEKDAYS - 1), F.when(
+        value.contains("-"), F.date_format(another, "yyyy-MM-dd")).otherwise(
+        F.date_format(another, "dd.MM.yyyy"))).otherwise(value)
 
     digits = _digits(value)
     card = F.when(F.call_function("luhn_check", digits), _refilled(value, _with_check_digit(
@@ -173,15 +191,28 @@ def pseudonym(value: Column, key: Column) -> Column:
             .when(value.rlike("^{0}$".format(_DATE)), date).otherwise(card))
 
 
+def hidden_key(spark: SparkSession, key: str) -> Column:
+    """The key as a column whose value no plan shows."""
+    return spark.sql("SELECT * FROM VALUES (:key) AS held (value)", args={"key": key}).scalar()
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Columns doc_id, text with pseudonyms, and n_replaced, for every row of ``docs``."""
-    found = docs.select("doc_id", "text", personal_pattern(F.col("text")).alias("pattern")).withColumn(
-        "found", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
-    named = found.withColumn("names", F.transform("found", lambda v: pseudonym(v, F.lit(key))))
-    gaps = F.split("text", F.col("pattern"), -1)
-    pieces = F.zip_with(gaps, "names", lambda gap, name: F.concat(gap, F.coalesce(name, F.lit(""))))
-    replaced = F.size(F.filter(F.arrays_zip("found", "names"), lambda p: p["found"] != p["names"]))
+    sections = F.when(F.col("text").rlike(_MAYBE), F.regexp_extract_all("text", F.lit(_SECTION), F.lit(0)))
+    found = docs.select("doc_id", "text", hidden_key(docs.sparkSession, key).alias("key"), F.transform(
+        sections, lambda s: F.struct(s.alias("text"), personal_pattern(s).alias("pattern"))).alias("sections")
+    ).withColumn("found", F.transform("sections", lambda s: F.coalesce(
+        F.regexp_extract_all(s["text"], s["pattern"], F.lit(0)), F.array().cast("array<string>"))))
+    named = found.withColumn("names", F.transform("found", lambda values: F.transform(
+        values, lambda v: pseudonym(v, F.col("key")))))
+
+    def refilled(section: Column, names: Column) -> Column:
+        gaps = F.split(section["text"], section["pattern"], -1)
+        pieces = F.zip_with(gaps, names, lambda gap, name: F.concat(gap, F.coalesce(name, F.lit(""))))
+        return F.when(F.size(names) == 0, section["text"]).otherwise(F.array_join(pieces, ""))
+    changed = F.filter(F.arrays_zip(F.flatten("found").alias("old"), F.flatten("names").alias("new")),
+                       lambda p: p["old"] != p["new"])
     return named.select(
-        "doc_id", F.when(F.col("found").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-        .alias("text"),
-        F.when(F.col("found").isNull(), 0).otherwise(replaced).cast("long").alias("n_replaced"))
+        "doc_id", F.when(F.col("sections").isNull(), F.col("text")).otherwise(
+            F.array_join(F.zip_with("sections", "names", refilled), "")).alias("text"),
+        F.when(F.col("sections").isNull(), 0).otherwise(F.size(changed)).cast("long").alias("n_replaced"))

@@ -89,3 +89,38 @@ def test_permutations_have_no_collisions(spark):
         "x between 0 and 4999").distinct().count() == 5000
     codes = numbers.where("id < 1000").select(F.lpad(F.col("id").cast("string"), 3, "0").alias("c"))
     assert codes.select(permuted_text(F.col("c"), F.lit("k"))).distinct().count() == 1000
+
+
+def test_layouts_of_one_value_get_one_pseudonym(spark):
+    forms = [["+1 (826) 555-4081", "+18265554081", "+1 826.555.4081", "+1-826-555-4081"],
+             ["+44 (0)20 7946 0958", "+442079460958", "+44 20 7946 0958"], ["+49 (30) 1234-5678", "+493012345678"],
+             ["Ann.Lee7@example.com", "ann.lee7@example.com", "ANN.LEE7@example.com"],
+             ["4111 1111 1111 1111", "4111111111111111"], ["2024-02-29", "29.02.2024"]]
+    flat = [v for values in forms for v in values]
+    renamed_to = {v: renamed_text[0] for v, renamed_text in zip(flat, map(renamed(spark, flat).get, range(len(flat))))}
+    for values in forms:
+        new = [renamed_to[v] for v in values]
+        if "2024" in values[0]:
+            new = [new[0], "-".join(reversed(new[1].split(".")))]
+        assert len({re.sub(r"\(0\)|[^a-z0-9@]", "", v.lower()) for v in new}) == 1, new
+        assert all(renamed_to[v] != v for v in values)
+        shape = lambda t: re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", t)))
+        assert [shape(renamed_to[v]) for v in values] == [shape(v) for v in values]
+    assert renamed_to["+44 (0)20 7946 0958"].startswith("+44 (0)")
+
+
+def test_long_texts_are_searched_whole(spark):
+    values = VALUES[:4] + ["+33 1 23 45 67 89"]
+    alone = [renamed(spark, values)[i][0] for i in range(len(values))]
+    text = lambda vs: " ".join("see {0} or\n{1}, then {2} and so on".format(vs[i % 5], vs[i * 3 % 5], vs[i * 7 % 5])
+                               for i in range(2000))
+    assert renamed(spark, [text(values)])[0] == (text(alone), 6000)
+
+
+def test_plans_do_not_show_the_key(spark, capsys):
+    docs = spark.createDataFrame([(1, VALUES[0])], "doc_id long, text string")
+    got = pseudonymise(docs, "a-made-up-key")
+    got.collect()
+    got.explain("extended")
+    got.explain("codegen")
+    assert "a-made-up-key" not in capsys.readouterr().out

@@ -122,10 +122,13 @@ def _digits(text: Column) -> Column:
 
 def _refilled(layout: Column, digits: Column) -> Column:
     """``layout`` with its digits replaced, in order, by ``digits``."""
-    def fill(letter: Column, place: Column) -> Column:
-        count = F.length(_digits(F.substring(layout, F.lit(1), place + 1)))
-        return F.when(letter.rlike("[0-9]"), F.substring(digits, count, F.lit(1))).otherwise(letter)
-    return F.array_join(F.transform(F.split(layout, ""), fill), "")
+    def filled(new: Column) -> Column:
+        def fill(letter: Column, place: Column) -> Column:
+            count = F.length(_digits(F.substring(layout, F.lit(1), place + 1)))
+            return F.when(letter.rlike("[0-9]"), F.substring(new, count, F.lit(1))).otherwise(letter)
+        return F.array_join(F.transform(F.split(layout, ""), fill), "")
+    # A variable of the outer lambda, so that the new digits are computed once and not for each place.
+    return F.transform(F.array(digits), filled)[0]
 
 
 def _with_check_digit(body: Column) -> Column:

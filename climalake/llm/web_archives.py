@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 MERGE_GAP = 64 << 10
 MERGE_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
 
 _INDEX = ("page_id long, url string, payload_digest string, record_type string, "
           "file string, offset long, length long")
@@ -39,6 +40,16 @@ _RECORD = ("page_id long, url string, record_type string, refers_to long, "
            "payload_bytes long, payload_digest string, payload binary")
 
 
+def storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark names, and the folder's path in it.
+
+    Object stores have names of their own in Spark; their credentials come from the
+    environment of the executors.
+    """
+    scheme, mark, rest = folder.partition("://")
+    return fs.FileSystem.from_uri({"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + mark + rest)
+
+
 def payload_digest(payload: bytes) -> str:
     """SHA-1 in upper-case base32, as WARC files name payloads."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -105,7 +116,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, out, at = None, None, 0
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = storage(folder)
         try:
             for batch in batches:
                 rows = []
@@ -151,7 +162,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             [parse_record(data[at - first:at - first + size]) for at, size in run], schema=schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = storage(folder)
         for batch in batches:
             run, file = [], None
             for name, at, size in zip(*(c.to_pylist() for c in batch.columns)):
@@ -164,6 +175,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             if run:
                 yield fetch(system, "{0}/archives/{1}".format(root, file), run)
 
-    stretch = F.floor(F.col("offset") / MERGE_BYTES)
-    return (index.select("file", "offset", "length").repartition("file", stretch)
+    # Neighbours stay together, and every core gets a share, of TASK_BYTES at most on average.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    return (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(read, _RECORD))

@@ -3,7 +3,9 @@ import gzip
 import hashlib
 from pathlib import Path
 
-from climalake.llm.web_archives import read_records, write_archives
+from pyspark.sql import functions as F
+
+from climalake.llm.web_archives import read_records, storage, write_archives
 
 PAGES = "page_id long, url string, html string, page_url string"
 
@@ -62,3 +64,18 @@ def test_pages_without_an_id(spark, scratch):
     pages = spark.createDataFrame([(None, "u", "same", "a"), (3, "u", "same", "b"), (4, "u", "same", "c")], PAGES)
     got = {r.page_id: (r.record_type, r.refers_to) for r in read_records(write_archives(pages, scratch), scratch).collect()}
     assert got == {None: ("response", None), 3: ("response", None), 4: ("revisit", 3)}
+
+
+def test_records_are_read_in_several_tasks(spark, data_root, scratch):
+    index = write_archives(spark.read.parquet(data_root + "/sf0.01/pages.parquet"), scratch)
+    read = read_records(index, scratch).groupBy(F.spark_partition_id()).count().collect()
+    assert len(read) > 1 and sum(r["count"] for r in read) == index.count()
+
+
+def test_object_stores_are_known_by_the_names_spark_uses(monkeypatch, scratch):
+    assert storage(scratch)[1] == storage("file://" + scratch)[1] == scratch
+    asked = []
+    monkeypatch.setattr("climalake.llm.web_archives.fs", type("", (), {"FileSystem": type(
+        "", (), {"from_uri": staticmethod(asked.append)})}))
+    storage("s3a://bucket/a")
+    assert asked == ["s3://bucket/a"]

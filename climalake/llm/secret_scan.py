@@ -3,7 +3,8 @@
 Three patterns find credentials of known form.  Keys without such a form look
 unlike anything people write, which two Markov models of character pairs
 measure: one of secrets, one of ordinary identifiers.  A long run of key
-characters that is far likelier under the first is reported too.
+characters that is far likelier under the first is reported too.  UUIDs and encoded
+domain names look random but name things in the open, so their form exempts them.
 
 Both models start from the samples in ``key_samples``: random keys of every usual
 alphabet, and identifiers with numbers.  Labelled strings add what is particular
@@ -43,6 +44,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _KEYLIKE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_LENGTH)
+_PUBLIC = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|xn--[A-Za-z0-9-]+")
 _WORD = re.compile(r"[A-Za-z_]{10,}")
 _NAMES = ("password", "passwd", "secret", "token", "api")
 
@@ -90,6 +92,8 @@ class PairModel:
             before = bisect_left(starts, m.end())
             if value.isalpha() or value.isdigit() or (before and reach[before - 1] > m.start()):
                 continue
+            if _PUBLIC.fullmatch(value):
+                continue
             if self.score(value) >= MIN_LOG_RATIO and re.search("[0-9]", value) \
                     and re.search("[A-Za-z]", value):
                 out.append(Span(m.start(), 3, m.end(), m.span()))

@@ -9,12 +9,16 @@ makes both operators exact:
 
 * k nearest: a station whose k-th candidate lies within chord ``c`` is final;
   the rest retry on a coarser grid, until the window spans the sphere.
-* proximity links: with ``c`` at least the chord of the link distance, every
-  pair within the distance shares a window.
+* pairs within a distance: with ``c`` at least the chord of the distance, every
+  such pair shares a window.
+
+Proximity groups use cells so small that all stations of one are linked.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +54,8 @@ def _window_pairs(probes: DataFrame, targets: DataFrame, size: float,
         F.col("station_id").alias("neighbor_id"), F.col("lat").alias("nlat"),
         F.col("lon").alias("nlon"), F.col("ux").alias("nux"), F.col("uy").alias("nuy"),
         F.col("uz").alias("nuz"), "cx", "cy", "cz")
-    pairs = p.join(t, ["cx", "cy", "cz"])
+    # Spark judges a side by its size before the cells are listed, and might broadcast all of them.
+    pairs = p.join(t.hint("merge"), ["cx", "cy", "cz"])
     if not keep_self:
         pairs = pairs.where(F.col("neighbor_id") != F.col("station_id"))
     chord = F.sqrt(F.pow(F.col("ux") - F.col("nux"), 2) + F.pow(F.col("uy") - F.col("nuy"), 2)
@@ -86,8 +91,6 @@ def start_cell(n_points: int, k: int) -> float:
     a window when stations are spread evenly; clustered stations settle in the
     first round anyway and sparse ones in the next.
     """
-    import math
-
     return min(2.0, math.sqrt(16.0 * math.pi * max(k, 1) / (9.0 * max(n_points, 1))))
 
 
@@ -165,14 +168,68 @@ def pairs_within(probes: DataFrame, targets: DataFrame, distance_km: float) -> D
         F.col("station_id").alias("cell"), F.col("neighbor_id").alias("station_id"), "distance_km")
 
 
-def proximity_links(points: DataFrame, distance_km: float) -> DataFrame:
-    """Unordered station pairs (a < b) within ``distance_km`` of each other."""
-    pts = _on_sphere(points)
-    size = max(chord_length(distance_km) * (1 + 1e-9), 1e-12)
-    pairs = _window_pairs(pts, pts, size)
-    return (pairs.where((F.col("station_id") < F.col("neighbor_id"))
-                        & (F.col("distance_km") <= F.lit(float(distance_km))))
-            .select(F.col("station_id").alias("a"), F.col("neighbor_id").alias("b")))
+def _cell_members(points: DataFrame, distance_km: float) -> DataFrame:
+    """Stations with their cell, so small that all its stations are within the distance.
+
+    A cell is named by the smallest station id in it.
+    """
+    size = max(chord_length(distance_km) / math.sqrt(3.0) * (1 - 1e-9), 1e-12)
+    placed = _cells(_on_sphere(points), size).where(F.col("cx").isNotNull() & F.col("cy").isNotNull())
+    names = placed.groupBy("cx", "cy", "cz").agg(F.min("station_id").alias("cell"))
+    return placed.join(names, ["cx", "cy", "cz"])
+
+
+def _close_cells(members: DataFrame, reach: float) -> DataFrame:
+    """Pairs of different cells that a chord of length ``reach`` may span, each both ways.
+
+    Columns: cell, other, and the bounds (``lo``, ``hi``) of the other's stations.
+    """
+    axes = ("ux", "uy", "uz")
+    cells = members.groupBy("cx", "cy", "cz").agg(
+        F.min("cell").alias("cell"), F.array(*(F.min(c) for c in axes)).alias("lo"),
+        F.array(*(F.max(c) for c in axes)).alias("hi"))
+    # A cell's side is over half the reach, so that it spans two cells at most.
+    steps = F.array(*(F.lit(i) for i in range(-2, 3)))
+    probes = cells.withColumnsRenamed({"cell": "other", "lo": "olo", "hi": "ohi"})
+    for c in ("cx", "cy", "cz"):
+        probes = probes.withColumn("step", F.explode(steps)).withColumn(c, F.col(c) + F.col("step"))
+    gap = sum(F.pow(F.greatest(F.col("olo")[i] - F.col("hi")[i], F.col("lo")[i] - F.col("ohi")[i],
+                               F.lit(0.0)), 2) for i in range(3))
+    return (cells.join(probes.drop("step").hint("merge"), ["cx", "cy", "cz"])
+            .where((F.col("cell") != F.col("other")) & (gap <= reach * reach))
+            .select("cell", "other", F.col("olo").alias("lo"), F.col("ohi").alias("hi")))
+
+
+def _facing_links(members: DataFrame, close: DataFrame, distance_km: float) -> DataFrame:
+    """Links between cells whose stations nearest to the other's middle are within the distance."""
+    off = sum(F.pow(F.col(c) - (F.col("lo")[i] + F.col("hi")[i]) / 2, 2)
+              for i, c in enumerate(("ux", "uy", "uz")))
+    facing = members.join(close, "cell").groupBy("cell", "other").agg(
+        F.min_by(F.struct("lat", "lon"), off).alias("p"))
+    back = facing.select(F.col("cell").alias("other"), F.col("other").alias("cell"), F.col("p").alias("q"))
+    return (facing.where(F.col("cell") < F.col("other")).join(back, ["cell", "other"])
+            .where(haversine_km("p.lat", "p.lon", "q.lat", "q.lon") <= F.lit(float(distance_km)))
+            .select(F.col("cell").alias("a"), F.col("other").alias("b")))
+
+
+def _remaining_links(members: DataFrame, close: DataFrame, labels: DataFrame,
+                     distance_km: float, reach: float) -> DataFrame:
+    """Links between groups: pairs of stations in close cells that ``labels`` holds apart.
+
+    Only stations within reach of the other cell's bounds are compared.
+    """
+    apart = (close.join(labels.select(F.col("id").alias("cell"), F.col("label").alias("a")), "cell")
+             .join(labels.select(F.col("id").alias("other"), F.col("label").alias("b")), "other")
+             .where(F.col("a") != F.col("b")))
+    off = sum(F.pow(F.greatest(F.col("lo")[i] - F.col(c), F.col(c) - F.col("hi")[i], F.lit(0.0)), 2)
+              for i, c in enumerate(("ux", "uy", "uz")))
+    near = (members.join(apart, "cell").where(off <= reach * reach)
+            .select("cell", "other", "a", "b", "lat", "lon"))
+    back = near.select(F.col("cell").alias("other"), F.col("other").alias("cell"),
+                       F.col("lat").alias("nlat"), F.col("lon").alias("nlon"))
+    return (near.where(F.col("cell") < F.col("other")).join(back, ["cell", "other"])
+            .where(haversine_km("lat", "lon", "nlat", "nlon") <= F.lit(float(distance_km)))
+            .select("a", "b").distinct())
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -182,23 +239,29 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     vertex takes the smallest label among itself and its neighbours; a second
     hop through the new labels (pointer jumping) shortens long chains.  Labels
     are checkpointed every round, so lineage stays short and a lost executor
-    only repeats the current round.
+    only repeats the current round.  What a vertex learns also
+    goes to the vertex that its old label names, so that groups join as a whole
+    and long chains take few rounds.  The joins are merge joins: a broadcast of all
+    labels would pass through the driver several times a round.
     """
     both = edges.select("a", "b").unionByName(
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).cache()
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
     while True:
-        via = (both.join(labels.withColumnRenamed("id", "b"), "b")
+        via = (both.join(labels.withColumnRenamed("id", "b").hint("merge"), "b")
                .groupBy("a").agg(F.min("label").alias("nl"))
                .withColumnRenamed("a", "id"))
-        step = (labels.join(via, "id", "left")
+        learned = (labels.join(via.hint("merge"), "id").where(F.col("nl") < F.col("label"))
+                   .select(F.explode(F.array("id", "label")).alias("id"), "nl")
+                   .groupBy("id").agg(F.min("nl").alias("nl")))
+        step = (labels.join(learned.hint("merge"), "id", "left")
                 .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
         # Pointer jumping: adopt the label of one's label.
-        jump = step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll")),
-                         "label", "left")
+        jump = step.join(step.select(F.col("id").alias("label"), F.col("label").alias("ll"))
+                         .hint("merge"), "label", "left")
         new = jump.select("id", F.least("label", F.coalesce("ll", "label")).alias("label")) \
             .checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
+        changed = new.join(labels.withColumnRenamed("label", "old").hint("merge"), "id") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
@@ -210,9 +273,24 @@ def proximity_groups(points: DataFrame, distance_km: float = 25.0) -> DataFrame:
 
     Columns: station_id, group_id (smallest station id of its group) and
     group_size; an isolated station is a group of one.
+
+    Pairs are not listed, as their number grows with the square of a city's
+    stations.  Stations of one small cell are linked through its smallest id, and
+    most close cells through the two stations that face each other.  Only where
+    close cells are still apart are their stations compared one by one.
     """
+    reach = chord_length(distance_km) * (1 + 1e-9)
     ids = points.select(F.col("station_id").alias("id")).distinct()
-    labels = connected_components(ids, proximity_links(points, distance_km))
+    members = _cell_members(points, distance_km).checkpoint()
+    close = _close_cells(members, max(reach, 1e-12)).checkpoint()
+    own = members.where(F.col("station_id") != F.col("cell")).select(
+        F.col("station_id").alias("a"), F.col("cell").alias("b"))
+    facing = _facing_links(members, close, distance_km).checkpoint()
+    labels = connected_components(ids, own.unionByName(facing))
+    links = _remaining_links(members, close, labels, distance_km, max(reach, 1e-12)).checkpoint()
+    joined = connected_components(labels.select(F.col("label").alias("id")).distinct(), links)
+    labels = labels.withColumnRenamed("label", "first").join(
+        joined.withColumnRenamed("id", "first"), "first").select("id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("station_id"), F.col("label").alias("group_id"), "group_size")

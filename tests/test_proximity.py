@@ -3,6 +3,7 @@
 import math
 import random
 
+from climalake.operators import proximity
 from climalake.operators.proximity import nearest_stations, proximity_groups
 
 
@@ -51,8 +52,8 @@ def test_nearest_with_fewer_stations_than_k(spark):
         ("A", 1, "B"), ("B", 1, "A")]
 
 
-def test_groups_match_union_find(spark):
-    pts = _points()
+def _groups(pts):
+    """Group and group size of each station, by union-find over all pairs."""
     parent = {p[0]: p[0] for p in pts}
 
     def find(x):
@@ -70,7 +71,12 @@ def test_groups_match_union_find(spark):
     members = {}
     for p in pts:
         members.setdefault(find(p[0]), []).append(p[0])
-    want = {m: (min(ms), len(ms)) for ms in members.values() for m in ms}
+    return {m: (min(ms), len(ms)) for ms in members.values() for m in ms}
+
+
+def test_groups_match_union_find(spark):
+    pts = _points()
+    want = _groups(pts)
     got = {r.station_id: (r.group_id, r.group_size)
            for r in proximity_groups(_df(spark, pts), 25.0).collect()}
     assert got == want
@@ -94,3 +100,27 @@ def test_nearest_with_many_stations_at_one_coordinate(spark):
         for (_, _, d), (dw, _) in zip(mine, others):
             assert abs(d - dw) < 1e-6
         assert [m[0] for m in mine] == [1, 2, 3]
+
+
+def test_groups_of_scattered_stations(spark):
+    # Made-up stations, so far apart that many groups only just hold together.
+    rnd = random.Random(11)
+    pts = [("R%03d" % i, 50 + rnd.uniform(0, 4), 40 + rnd.uniform(0, 6)) for i in range(420)]
+    got = {r.station_id: (r.group_id, r.group_size)
+           for r in proximity_groups(_df(spark, pts), 25.0).collect()}
+    assert got == _groups(pts)
+
+
+def test_links_of_a_city_grow_with_its_stations(spark, monkeypatch):
+    # Made-up stations of one city; listing all pairs would give 44,850 links.
+    rnd = random.Random(3)
+    pts = [("C%03d" % i, 55 + rnd.uniform(-0.1, 0.1), 37 + rnd.uniform(-0.1, 0.1)) for i in range(300)]
+    links, components = [], proximity.connected_components
+
+    def counted(vertices, edges):
+        links.append(edges.count())
+        return components(vertices, edges)
+
+    monkeypatch.setattr(proximity, "connected_components", counted)
+    assert {r.group_size for r in proximity_groups(_df(spark, pts), 25.0).collect()} == {300}
+    assert sum(links) < 2 * len(pts)

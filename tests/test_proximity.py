@@ -124,3 +124,10 @@ def test_links_of_a_city_grow_with_its_stations(spark, monkeypatch):
     monkeypatch.setattr(proximity, "connected_components", counted)
     assert {r.group_size for r in proximity_groups(_df(spark, pts), 25.0).collect()} == {300}
     assert sum(links) < 2 * len(pts)
+
+
+def test_listed_cells_are_not_broadcast(spark):
+    # A broadcast passes through the driver whole, with 27 rows for each station.
+    pts = proximity._on_sphere(_df(spark, _points()))
+    plan = proximity._window_pairs(pts, pts, 0.1)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -48,3 +48,8 @@ def test_summaries_stay_in_the_jvm(spark, data_root):
     # The only Python step is the boundary decoder.
     assert p.count("MapInPandas") >= 1
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_scans_are_read_in_small_slices(spark):
+    # A task holds the groups of a whole slice, so its memory follows the slice's size.
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"

@@ -43,7 +43,8 @@ def test_spatial_join_is_an_equi_join(spark, data_root):
 
 
 def test_summaries_stay_in_the_jvm(spark, data_root):
-    p = plan(climate.monthly_climate(spark, os.path.join(data_root, "sf0.001")))
+    # The query itself returns the stored result, whose plan is only a scan.
+    p = plan(climate._monthly(spark, os.path.join(data_root, "sf0.001")))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
     # The only Python step is the boundary decoder.
     assert p.count("MapInPandas") >= 1

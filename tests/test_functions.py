@@ -88,3 +88,12 @@ def test_sum_in_parts_is_exact_for_any_size(spark):
     rows = [(0.25,), (-10_000.5,), (9e18,), (None,)]
     total = spark.createDataFrame(rows, "v double").agg(sum_in_parts("v", 4).alias("s")).first().s
     assert total == 1 - 40_002 + 4 * 9 * 10 ** 18
+
+
+def test_compact_dates_need_no_pattern_parser(spark, capsys):
+    # A parser with a date pattern takes most of the time of reading raw rows.
+    df = spark.createDataFrame([("20200101\n",), ("00010101",), ("99991231",)], "d string").select(
+        parse_compact_date("d").alias("d"))
+    assert [r.d for r in df.collect()] == [None, dt.date(1, 1, 1), dt.date(9999, 12, 31)]
+    df.explain()
+    assert "yyyyMMdd" not in capsys.readouterr().out

@@ -14,7 +14,7 @@ from climalake.functions import (
     rounded_mean,
     strip_ws,
 )
-from climalake.functions.numbers import sum_in_parts
+from climalake.functions.numbers import rounded_quotient, sum_in_parts
 
 
 def test_compact_dates_are_strict(spark):
@@ -97,3 +97,14 @@ def test_compact_dates_need_no_pattern_parser(spark, capsys):
     assert [r.d for r in df.collect()] == [None, dt.date(1, 1, 1), dt.date(9999, 12, 31)]
     df.explain()
     assert "yyyyMMdd" not in capsys.readouterr().out
+
+
+def test_quotients_are_exact_on_both_sides_of_the_64_bit_bound(spark):
+    rows = [(5, 1000), (-5, 1000), (20 * 10**15, 10**12), (20 * 10**15 + 1, 10**12), (7, 0), (None, 3)]
+    df = spark.createDataFrame([(None if t is None else decimal.Decimal(t), n) for t, n in rows],
+                               "t decimal(38,0), n bigint")
+    column = rounded_quotient(F.col("t"), F.col("n"), 1)
+    got = [None if r[0] is None else str(r[0]) for r in df.select(column).collect()]
+    assert got == ["0.01", "-0.01", "20000.00", "20000.00", None, None]
+    # Ordinary totals are divided as integers.
+    assert " div " in df.select(column).columns[0]

@@ -10,6 +10,7 @@ import pytest
 from climalake.operators.climate import monthly_climate
 from climalake.plans import climate, coverage, inputs, jobs, reports, stations
 from climalake.schemas import DAILY_SCHEMA
+from tests.test_plans import plan
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,14 @@ def test_means_of_three_reports_are_rounded_once(spark):
     locations = spark.createDataFrame([("S", "R", 1.0, 2.0, "C")], stations.LOCATION_SCHEMA)
     got = monthly_climate(spark.createDataFrame(rows, DAILY_SCHEMA), locations).first()
     assert str(got.tavg) == "0.05"
+
+
+@pytest.mark.parametrize("job", [jobs.rebuild_climate_tables, reports._stored_maxima])
+def test_raw_rows_are_pivoted_once(spark, base, monkeypatch, job):
+    stored = []
+    for module in (jobs, reports, inputs):
+        write = module.materialize
+        monkeypatch.setattr(module, "materialize", lambda df, path, *args, write=write, **more: (
+            stored.append(plan(df).count("obs_raw.parquet")), write(df, path, *args, **more))[1])
+    job(spark, base)
+    assert sum(stored) == 1

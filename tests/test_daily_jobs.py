@@ -98,6 +98,14 @@ def test_upsert_that_stops_halfway_loses_nothing_and_can_be_repeated(spark, scra
     assert _rows(read_daily_table(spark, path)) == old[1:]
 
 
+def test_staged_source_has_no_file_for_each_year(spark, scratch):
+    write_daily_table(_daily(spark, []), scratch + "/daily")
+    src = _daily(spark, [("RS1", D(year, 6, 1), 5, 6, 5.5, 0, 0, 0) for year in range(1990, 2020)])
+    upsert_daily_table(spark, scratch + "/daily", src.coalesce(1), scratch + "/staging")
+    assert len(glob.glob(scratch + "/staging/source/**/*.parquet", recursive=True)) == 1
+    assert _rows(read_daily_table(spark, scratch + "/daily")) == _rows(src)
+
+
 def test_upsert_rejects_repeated_source_keys(spark, scratch):
     path = scratch + "/daily"
     write_daily_table(_daily(spark, [("RS1", D(2020, 6, 1), 1, 2, 1.5, 3, 4, 5)]), path)

@@ -9,6 +9,8 @@ location rows counts twice, as the locations join says.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def join_location(daily: DataFrame, locations: DataFrame) -> DataFrame:
     return daily.join(locations, "station_id", "inner")
 
 
-def _by_station(daily: DataFrame, **period) -> DataFrame:
+def _by_station(daily: DataFrame, latest: Sequence[str] = (), **period) -> DataFrame:
     """Extremes, sums and counts per station and period, from which groups are made up.
 
     Rows are summed before they meet the locations, so the join sees a row per
@@ -42,7 +44,8 @@ def _by_station(daily: DataFrame, **period) -> DataFrame:
         F.min("tmin").alias("tmin"), F.max("tmax").alias("tmax"), F.max("snwd").alias("snwd"),
         *(F.sum(name).alias("sum_" + name) for name in whole),
         sum_in_parts("tavg", TAVG_PARTS).alias("sum_tavg"),
-        *(F.count(name).alias("n_" + name) for name in [*whole, "tavg"]))
+        *(F.count(name).alias("n_" + name) for name in [*whole, "tavg"]),
+        *(F.max(name).alias(name) for name in latest))
 
 
 def _mean(name: str, scale: int = 10, out: str = "decimal(7,2)"):
@@ -61,16 +64,18 @@ def _measures():
     ]
 
 
-def monthly_climate(daily: DataFrame, locations: DataFrame) -> DataFrame:
+def monthly_climate(daily: DataFrame, locations: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
     """Seven measures plus the mean snow depth per location group, year and month.
 
     ``max_snowd`` is the deepest snow; ``avg_snowd`` the mean depth.
     ``total_prcp`` adds up all stations of the group, so it is a station-sum,
-    not a rainfall depth.
+    not a rainfall depth.  Columns named in ``latest`` are added with their greatest
+    value.
     """
-    months = _by_station(daily, year=F.year("obs_date"), month=F.month("obs_date"))
+    months = _by_station(daily, latest, year=F.year("obs_date"), month=F.month("obs_date"))
     return (join_location(months, locations).groupBy(*LOCATION_KEYS, "year", "month")
-            .agg(*_measures(), _mean("snwd", 1, "decimal(10,2)").alias("avg_snowd")))
+            .agg(*_measures(), _mean("snwd", 1, "decimal(10,2)").alias("avg_snowd"),
+                 *(F.max(name).alias(name) for name in latest)))
 
 
 def yearly_climate(daily: DataFrame, locations: DataFrame) -> DataFrame:

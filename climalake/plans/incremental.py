@@ -31,29 +31,31 @@ def _staged(raw: DataFrame, prefix: str) -> DataFrame:
 
 def _with_last_delivery(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Monthly climate of staged rows, and when each district month last had a delivery."""
-    monthly = climate.monthly_climate(pivot_daily(rows), locations)
-    keys = [*climate.LOCATION_KEYS, "year", "month"]
-    measures = [c for c in monthly.columns if c not in keys]
-    arrived = climate.join_location(
-        rows.groupBy("station_id", "year", "month").agg(F.max("landed_at").alias("last_delivery")),
-        locations).groupBy(*keys).agg(F.max("last_delivery").alias("last_delivery"))
-    # Both sides have the same groups; grouping them together also matches NULL keys.
-    both = monthly.unionByName(arrived, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(*(F.max(c).alias(c) for c in [*measures, "last_delivery"]))
+    days = pivot_daily(rows.withColumnRenamed("landed_at", "last_delivery"), ["last_delivery"])
+    return climate.monthly_climate(days, locations, ["last_delivery"])
+
+
+def _spread_by_month(rows: DataFrame) -> DataFrame:
+    """Months dealt to many tasks: a few rows for each of many months are many small files."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "year", "month")
 
 
 def refresh_monthly_climate(spark: SparkSession, raw: DataFrame, locations: DataFrame, store: str,
-                            refresh: str, prefix: str = DEFAULT_COUNTRY) -> list[tuple[int, int]]:
+                            refresh: str, prefix: str = DEFAULT_COUNTRY,
+                            history: bool = False) -> list[tuple[int, int]]:
     """Take newly delivered rows into the stored monthly table; returns the months rewritten.
 
     The staged rows are kept under the name of the refresh, by year and month.  The
     months that they touch are computed again from all rows kept for them, so a late
     value counts together with the earlier ones of its day, and are replaced as a
     whole.  Nothing else is read or written.  Repeating a refresh, also one that was
-    interrupted, replaces its own rows and gives the same table.
+    interrupted, replaces its own rows and gives the same table.  With ``history``
+    the rows are those of many years, and busy months are split over several tasks.
     """
     kept = "{0}/rows".format(store)
-    (_staged(raw, prefix).hint("rebalance", "year", "month")
+    new = _staged(raw, prefix)
+    ((new.hint("rebalance", "year", "month") if history else _spread_by_month(new))
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("year", "month").parquet("{0}/refresh={1}".format(kept, refresh)))
     rows = spark.read.schema(STORED_ROWS).parquet(kept)
@@ -62,8 +64,7 @@ def refresh_monthly_climate(spark: SparkSession, raw: DataFrame, locations: Data
                     .select("year", "month").distinct().collect())
     if months:
         touched = (F.col("year") * 100 + F.col("month")).isin([100 * y + m for y, m in months])
-        (_with_last_delivery(rows.where(touched), locations)
-         .hint("rebalance", "year", "month")
+        (_spread_by_month(_with_last_delivery(rows.where(touched), locations))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet("{0}/monthly_climate".format(store)))
     return months
@@ -84,7 +85,8 @@ def incremental_monthly_climate(spark: SparkSession, base_dir: str,
     locations = stored_locations(spark, base_dir, store)
     later = F.col("landed_at") >= F.lit(until)
     arrival = F.date_format("landed_at", "yyyy-MM")
-    refresh_monthly_climate(spark, raw.where(~later), locations, store, "first")
+    refresh_monthly_climate(spark, raw.where(~later), locations, store, "first",
+                            history=True)
     for row in raw.where(later).select(arrival.alias("m")).distinct().orderBy("m").collect():
         refresh_monthly_climate(spark, raw.where(later & (arrival == row.m)), locations, store, row.m)
     return read_monthly_climate(spark, store)

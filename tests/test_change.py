@@ -15,7 +15,7 @@ from climalake.operators.alerts import delivery_extremes, record_alerts
 from climalake.operators.climate import climate_revisions
 from climalake.operators.spatial import polygon_centroids, shared_borders
 from climalake.plans import change, climate, inputs, stations
-from climalake.plans.incremental import read_monthly_climate, refresh_monthly_climate
+from climalake.plans.incremental import _spread_by_month, read_monthly_climate, refresh_monthly_climate
 from climalake.schemas import DAILY_SCHEMA
 from tests.compare import assert_same
 
@@ -150,3 +150,9 @@ def test_each_refresh_leaves_what_a_rebuild_would_give(spark, data_root, scratch
         got = read_monthly_climate(spark, scratch)
         assert got.where("last_delivery is null").count() == 0
         assert_same(got.drop("last_delivery"), rebuilt(raw.where(F.col("landed_at") < end)).toPandas())
+
+
+def test_few_rows_of_many_months_are_written_by_several_tasks(spark):
+    rows = spark.range(600).selectExpr("cast(1950 + id div 12 as int) year", "cast(1 + id % 12 as int) month")
+    tasks = _spread_by_month(rows).select(F.spark_partition_id()).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,11 +1,11 @@
 """Byte-pair encoding by speculation: propose tokens, verify, merge the rest.
 
-Merging pairs step by step is slow in Python, and mostly needless.  For each
+Merging pairs step by step is slow, and often needless.  For each
 new word a greedy longest match proposes tokens.  They are the word's true
 encoding exactly if no merge rule would ever have joined text across one of the
 borders between them, and that depends on two neighbours alone.  So every
 adjacent pair of a whole batch is tested at once with array operations, and only
-words with a failing pair are merged step by step.
+words with a failing pair are merged step by step, all of them at the same time.
 
 Reads the JSON files of byte-level BPE tokenizers that mark word ends with a
 suffix, lower-case their text and drop white space.
@@ -32,6 +32,10 @@ from climalake.llm.worker_memory import remembered
 
 SLICE_IDS = 1 << 18
 _NEVER = np.int64(1) << 60
+#: Above the code points of all letters that stand for bytes.
+_LETTERS = 512
+#: Short pieces are worked on together, in rounds that pass over all of them; longer ones one by one.
+_SHORT = 64
 
 
 def byte_letters() -> list[str]:
@@ -57,7 +61,10 @@ class PairMerger:
         self._specials = regex.compile("({0})".format("|".join(
             regex.escape(s) for s in self.special) or r"(?!)"))
         self._letters = str.maketrans(dict(enumerate(byte_letters())))
-        self._longest = max(len(s.removesuffix(self.end)) for s in self.ids)
+        self._letter_ids, self._last_letter_ids = np.zeros((2, _LETTERS), np.int64)
+        for letter in byte_letters():
+            self._letter_ids[ord(letter)] = self.ids[letter]
+            self._last_letter_ids[ord(letter)] = self.ids[letter + self.end]
 
         size = max(*self.ids.values(), *self.special.values()) + 1
         #: When a token arises (the rank of its rule; -1 for single letters), and from what.
@@ -75,7 +82,15 @@ class PairMerger:
         order = np.argsort(keys)
         self._keys = np.append(keys[order], _NEVER)
         self._ranks = np.append(np.arange(len(keys))[order], _NEVER)
+        self._made = np.append(np.array([both for _, both in self._rule.values()], np.int64)[order], 0)
         self._sound = self._sound_tokens()
+        self._index_beginnings()
+
+    def _rules_of(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of the rule for each pair, and the token it makes."""
+        key = left * self._size + right
+        at = np.searchsorted(self._keys, key)
+        return np.where(self._keys[at] == key, self._ranks[at], _NEVER), self._made[at]
 
     def _border_holds(self, left: np.ndarray, right: np.ndarray, until: np.ndarray) -> np.ndarray:
         """Whether no rule ranked below ``until`` joins text across each border.
@@ -91,9 +106,7 @@ class PairMerger:
         open_ = np.arange(len(left))
         while len(open_):
             a, b = left[open_], right[open_]
-            key = a * self._size + b
-            at = np.searchsorted(self._keys, key)
-            rank = np.where(self._keys[at] == key, self._ranks[at], _NEVER)
+            rank = self._rules_of(a, b)[0]
             fires = (rank < until[open_]) & (rank < left_ends[open_]) & (rank <= right_ends[open_])
             holds[open_[fires]] = False
             born_a, born_b = self._born[a], self._born[b]
@@ -116,18 +129,48 @@ class PairMerger:
             sound[token] &= sound[self._left[token]] and sound[self._right[token]]
         return sound
 
-    def _proposal(self, piece: str) -> list[int]:
-        """Greedy longest match over the vocabulary."""
-        out, at, n, find = [], 0, len(piece), self.ids.get
-        while at < n:
-            token = find(piece[at:] + self.end) if n - at <= self._longest else None
-            to = n if token is not None else min(n - 1, at + self._longest)
-            while token is None:
-                token = self.ids[piece[at]] if to == at + 1 else find(piece[at:to])
-                to -= token is None
-            out.append(token)
-            at = to
-        return out
+    def _index_beginnings(self) -> None:
+        """Number the beginnings of all tokens, so that a match can go on letter by letter."""
+        begins = {"": 0}
+        for token in self.ids:
+            letters = token.removesuffix(self.end)
+            for to in range(1, len(letters) + 1):
+                begins.setdefault(letters[:to], len(begins))
+        self._whole, self._whole_at_end = np.full((2, len(begins)), -1, np.int64)
+        for letters, number in begins.items():
+            self._whole[number] = self.ids.get(letters, -1)
+            self._whole_at_end[number] = self.ids.get(letters + self.end, -1)
+        keys = np.array([begins[b[:-1]] * _LETTERS + ord(b[-1]) for b in begins if b], np.int64)
+        order = np.argsort(keys)
+        self._steps = np.append(keys[order], _NEVER)
+        self._step_to = np.append(np.arange(1, len(begins))[order], 0)
+
+    def _proposals(self, letters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest match over the vocabulary: all tokens, and the piece of each."""
+        end = np.cumsum(sizes)
+        piece, at = np.arange(len(sizes)), end - sizes
+        begun, token, to = np.zeros((3, len(sizes)), np.int64)
+        owners, tokens = [piece[:0]], [token[:0]]
+        while len(piece):
+            key = begun * _LETTERS + letters[at]
+            step = np.searchsorted(self._steps, key)
+            goes_on = self._steps[step] == key
+            begun = np.where(goes_on, self._step_to[step], 0)
+            at = at + 1
+            whole = np.where(at == end, self._whole_at_end[begun], self._whole[begun])
+            longer = goes_on & (whole >= 0)
+            token, to = np.where(longer, whole, token), np.where(longer, at, to)
+            stops = ~goes_on | (at == end)
+            owners.append(piece[stops])
+            tokens.append(token[stops])
+            at, begun = np.where(stops, to, at), np.where(stops, 0, begun)
+            left = at < end
+            if not left.all():
+                piece, at, end, begun, token, to = (
+                    x[left] for x in (piece, at, end, begun, token, to))
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        return np.concatenate(tokens)[order], owner[order]
 
     def _merged(self, piece: str) -> list[int]:
         """Apply the merge rules one by one, lowest rank first, then leftmost."""
@@ -154,6 +197,46 @@ class PairMerger:
                         heapq.heappush(queue, (rank, one, both, pair))
         return [t for t in tokens if t is not None]
 
+    def _merged_together(self, letters: np.ndarray, sizes: np.ndarray) -> list[list[int]]:
+        """:meth:`_merged` for many short pieces, each round applying every piece's lowest rule.
+
+        A rule makes a token that only later rules join, so all places of the
+        lowest rule can be merged at once; where they overlap, the left one goes first.
+        """
+        done: list[list[int]] = [[]] * len(sizes)
+        ends = np.cumsum(sizes) - 1
+        tokens = self._letter_ids[letters]
+        tokens[ends] = self._last_letter_ids[letters[ends]]
+        which = np.arange(len(sizes))
+        ranks, made = self._rules_of(tokens, np.append(tokens[1:], 0))
+        ranks[ends] = _NEVER
+        while len(which):
+            starts = np.cumsum(sizes) - sizes
+            lowest = np.minimum.reduceat(ranks, starts)
+            ended = lowest == _NEVER
+            if ended.any():
+                flat = tokens.tolist()
+                for piece, start, size in zip(which[ended].tolist(), starts[ended].tolist(),
+                                              sizes[ended].tolist()):
+                    done[piece] = flat[start:start + size]
+                stay = np.repeat(~ended, sizes)
+                tokens, ranks, made = tokens[stay], ranks[stay], made[stay]
+                which, sizes, lowest = which[~ended], sizes[~ended], lowest[~ended]
+                continue
+            at = np.arange(len(tokens))
+            fires = ranks == np.repeat(lowest, sizes)
+            # Every other place of a run, as each takes its right neighbour away.
+            fires &= (at - np.maximum.accumulate(np.where(fires, -1, at))) % 2 == 1
+            stay = np.append(True, ~fires[:-1])
+            sizes = np.add.reduceat(stay, starts, dtype=np.int64)
+            tokens, fired = np.where(fires, made, tokens)[stay], fires[stay]
+            ranks, made = ranks[stay], made[stay]
+            again = np.flatnonzero(fired | np.append(fired[1:], False))
+            ranks[again], made[again] = self._rules_of(
+                tokens[again], np.append(tokens, 0)[again + 1])
+            ranks[np.cumsum(sizes) - 1] = _NEVER
+        return done
+
     def _lowered(self, text: str) -> str:
         text = unicodedata.normalize("NFC", text)
         return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
@@ -161,8 +244,12 @@ class PairMerger:
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word, white space being no part of any."""
         pieces: list[str] = []
-        layout: list[list] = []  # per word: special ids, and places in ``pieces``
+        layout: list[int | list] = []  # per word: its place in ``pieces``, or such places and special ids
         for word in words:
+            if word.isascii() and word.isalpha():
+                layout.append(len(pieces))
+                pieces.append(word.lower())
+                continue
             parts = []
             for segment in self._specials.split(word) if "<" in word else (word,):
                 if segment in self.special:
@@ -174,22 +261,27 @@ class PairMerger:
                                   piece.encode().decode("latin-1").translate(self._letters))
             layout.append(parts)
         encoded = self._verified(pieces)
-        return [[i for part in parts for i in (encoded[part] if isinstance(part, int) else part)]
+        return [encoded[parts] if isinstance(parts, int) else
+                [i for part in parts for i in (encoded[part] if isinstance(part, int) else part)]
                 for parts in layout]
 
     def _verified(self, pieces: list[str]) -> list[list[int]]:
-        proposed = [self._proposal(piece) for piece in pieces]
-        sizes = np.array([len(p) for p in proposed], np.int64)
-        flat = np.array([i for p in proposed for i in p], np.int64)
-        owner = np.repeat(np.arange(len(pieces)), sizes)
+        done = [self._merged(piece) if len(piece) > _SHORT else [] for piece in pieces]
+        short = [at for at, tokens in enumerate(done) if not tokens]
+        letters = np.frombuffer("".join([pieces[at] for at in short]).encode("utf-32-le"), np.uint32)
+        sizes = np.array([len(pieces[at]) for at in short], np.int64)
+        flat, owner = self._proposals(letters, sizes)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, which = np.unique(flat[inner] * self._size + flat[inner + 1], return_inverse=True)
         holds = self._border_holds(pairs // self._size, pairs % self._size,
                                    np.full(len(pairs), _NEVER))
-        wrong = np.union1d(owner[inner[~holds[which]]], owner[~self._sound[flat]])
-        for at in wrong:
-            proposed[at] = self._merged(pieces[at])
-        return proposed
+        wrong = np.zeros(len(short), bool)
+        wrong[owner[inner[~holds[which]]]] = wrong[owner[~self._sound[flat]]] = True
+        merged = iter(self._merged_together(letters[np.repeat(wrong, sizes)], sizes[wrong]))
+        ends, tokens = np.cumsum(np.bincount(owner, minlength=len(short))).tolist(), flat.tolist()
+        for at, start, end, failed in zip(short, [0, *ends], ends, wrong.tolist()):
+            done[at] = next(merged) if failed else tokens[start:end]
+        return done
 
 
 def merger(tokenizer_path: str) -> PairMerger:

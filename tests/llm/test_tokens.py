@@ -110,3 +110,13 @@ def test_word_memory_gives_the_library_s_ids_for_mixed_punctuation(tokenizer_dir
         text = "".join(chance.choices(parts, k=chance.randint(1, 12)))
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(words.of_texts([text])[0], "<u4").tolist() == ids, repr(text)
+
+
+def test_words_whose_proposal_fails_are_merged_together(tokenizer_dir, word_tokenizer, monkeypatch):
+    encoder = merger(os.path.join(tokenizer_dir, WORDS))
+    chance = random.Random(7)
+    # Made-up words of few letters, so that rules overlap.
+    words = ["".join(chance.choices("aehst!-", k=chance.randint(1, 40))) for _ in range(3000)]
+    expected = [word_tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    monkeypatch.setattr(encoder, "_merged", None)
+    assert encoder.encode_words(words) == expected

@@ -27,7 +27,10 @@ def withdrawn_observations(raw: DataFrame, prefix: str = DEFAULT_COUNTRY,
         # True sorts last, so the greatest of a delivery tells whether any row is unflagged.
         F.struct("landed_at", "src_file", is_unflagged().alias("good")).alias("delivery"),
         value.alias("value"))
-    grouped = rows.groupBy("station_id", "obs_date", "element").agg(
+    keys = ["station_id", "obs_date", "element"]
+    # Deliveries hold text, so they are aggregated in sorted order.  Few rows share a key: sorting them
+    # before the shuffle too, for partial results, would cost much and save little.
+    grouped = rows.repartition(*keys).groupBy(*keys).agg(
         F.max("delivery").alias("last"), F.min("value").alias("least"),
         F.max("value").alias("greatest"), F.avg("value").alias("mean"))
     published = F.when(F.col("element") == "TAVG", F.col("mean")).otherwise(

@@ -5,7 +5,7 @@ import datetime as dt
 from climalake.operators.withdrawals import withdrawn_observations
 from climalake.plans import daily, inputs
 from climalake.schemas import DAILY_SCHEMA
-from climalake.sources.daily_table import read_daily_table, write_daily_table
+from climalake.sources.daily_table import _sorted_by_year, read_daily_table, write_daily_table
 from tests.compare import assert_same, duck, sql_text
 
 RAW = "id string, date string, element string, data_value string, q_flag string, src_file string, landed_at timestamp"
@@ -51,3 +51,14 @@ def test_cleared_measures_leave_the_rest_of_the_table(spark, scratch):
         assert years == [2024]
         assert sorted(map(tuple, read_daily_table(spark, scratch + "/daily").collect()), key=lambda r: r[:2]) == expected
     assert daily.clear_withdrawn_job(spark, scratch + "/daily", withdrawn.limit(0), scratch + "/none") == []
+
+
+def test_rows_are_sorted_once_and_merged_once(spark, data_root):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    base = data_root + "/sf0.001"
+    listed = plan(withdrawn_observations(inputs.raw_observations(spark, base)))
+    assert listed.count("Exchange") == 1 and listed.count("Sort [") == 1
+    # A range exchange evaluates the merge beforehand to take a sample.
+    assert "rangepartitioning" not in plan(_sorted_by_year(inputs.refreshed_daily(spark, base)))

@@ -1,8 +1,8 @@
 """Station-coverage summaries: distinct reporting stations per region and year.
 
-Distinct counts shuffle on their group keys plus the station id (Spark's
-partial aggregate removes repeats map-side first), so a heavy station or
-region never collects its rows in one task.
+Rows are first reduced to distinct stations and years (Spark's partial aggregate
+removes repeats map-side), which are then located and counted, so a heavy station
+or region never collects its rows in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +20,16 @@ def station_years(daily: DataFrame) -> DataFrame:
     return daily.select("station_id", F.year("obs_date").alias("year")).distinct()
 
 
+def located_years(daily: DataFrame, locations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every station's reported years with the ``keys`` of its location, each combination once.
+
+    Neither side of the join repeats a row, so counting rows counts stations and no
+    task has to remember the ids it has seen.
+    """
+    return station_years(daily).join(
+        locations.select("station_id", *keys).distinct(), "station_id")
+
+
 def region_year_station_counts(daily: DataFrame, locations: DataFrame,
                                country: str | None) -> DataFrame:
     """Exact distinct stations per region, centroid and year, with a country label.
@@ -85,10 +95,10 @@ def merged_station_counts(sketches: DataFrame) -> DataFrame:
 
 def decade_station_counts(daily: DataFrame, locations: DataFrame, every: int = 10) -> DataFrame:
     """Distinct stations per region in years divisible by ``every`` (single years)."""
-    sy = station_years(daily.where(F.year("obs_date") % every == 0))
-    j = sy.join(locations.select("station_id", "region"), "station_id", "inner")
-    return (j.groupBy("region", F.col("year").alias("snapshot_year"))
-            .agg(F.countDistinct("station_id").alias("station_count")))
+    tenth = daily.where(F.year("obs_date") % every == 0)
+    return (located_years(tenth, locations, ["region"])
+            .groupBy("region", F.col("year").alias("snapshot_year"))
+            .agg(F.count(F.lit(1)).alias("station_count")))
 
 
 def region_peak_counts(decade_counts: DataFrame) -> DataFrame:

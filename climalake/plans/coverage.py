@@ -57,7 +57,7 @@ def approx_region_year_station_counts(spark: SparkSession, base_dir: str) -> Dat
 
 def decade_station_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct stations per region in every tenth year."""
-    return ops.decade_station_counts(refreshed_station_years(spark, base_dir),
+    return ops.decade_station_counts(reported_years(spark, base_dir),
                                      inputs.station_locations(spark, base_dir))
 
 

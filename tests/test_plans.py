@@ -1,10 +1,12 @@
 """Physical plans: filters reach the scans, partitions are pruned, no nested-loop joins."""
 
 import contextlib
+import datetime
 import io
 import os
 import re
 
+from climalake.operators import coverage
 from climalake.operators.spatial import spatial_join_within
 from climalake.plans import climate, daily, inputs
 from climalake.schemas import DAILY_ELEMENTS, REGION_LAYER
@@ -54,3 +56,18 @@ def test_summaries_stay_in_the_jvm(spark, data_root):
 def test_scans_are_read_in_small_slices(spark):
     # A task holds the groups of a whole slice, so its memory follows the slice's size.
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
+def _coverage_rows(spark):
+    """One station that is listed twice in a region, and one station without a region."""
+    days = [("a", datetime.date(2020, 1, 1)), ("a", datetime.date(2020, 1, 2)),
+            ("b", datetime.date(2020, 5, 1)), ("b", datetime.date(2021, 5, 1))]
+    places = [("a", "North", 1.0, 2.0), ("a", "North", 1.0, 2.0), ("b", None, None, None)]
+    return (spark.createDataFrame(days, "station_id string, obs_date date"), spark.createDataFrame(
+        places, "station_id string, region string, region_lat double, region_lon double"))
+
+
+def test_tenth_year_counts_remember_no_station_ids(spark):
+    counts = coverage.decade_station_counts(*_coverage_rows(spark))
+    assert "count(distinct" not in plan(counts)
+    assert {tuple(r) for r in counts.collect()} == {("North", 2020, 1), (None, 2020, 1)}

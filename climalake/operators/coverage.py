@@ -37,10 +37,8 @@ def region_year_station_counts(daily: DataFrame, locations: DataFrame,
     Daily rows are first reduced to distinct (station, year) pairs, so the
     join with the locations runs on a table bounded by stations x years.
     """
-    sy = station_years(daily)
-    j = sy.join(locations.select("station_id", *REGION_KEYS), "station_id", "inner")
-    return (j.groupBy(*REGION_KEYS, "year")
-            .agg(F.countDistinct("station_id").alias("station_count"))
+    return (located_years(daily, locations, REGION_KEYS).groupBy(*REGION_KEYS, "year")
+            .agg(F.count(F.lit(1)).alias("station_count"))
             .withColumn("country", F.lit(country).cast("string")))
 
 

@@ -38,7 +38,7 @@ def refreshed_station_years(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _counts(spark: SparkSession, base_dir: str, country: str | None = None) -> DataFrame:
     label = country if country is not None else inputs.country_label(spark, base_dir)
-    return ops.region_year_station_counts(refreshed_station_years(spark, base_dir),
+    return ops.region_year_station_counts(reported_years(spark, base_dir),
                                           inputs.station_locations(spark, base_dir), label)
 
 

@@ -71,3 +71,10 @@ def test_tenth_year_counts_remember_no_station_ids(spark):
     counts = coverage.decade_station_counts(*_coverage_rows(spark))
     assert "count(distinct" not in plan(counts)
     assert {tuple(r) for r in counts.collect()} == {("North", 2020, 1), (None, 2020, 1)}
+
+
+def test_yearly_counts_remember_no_station_ids(spark):
+    counts = coverage.region_year_station_counts(*_coverage_rows(spark), "Russia")
+    assert "count(distinct" not in plan(counts)
+    assert {(r.region, r.year, r.station_count) for r in counts.collect()} == {
+        ("North", 2020, 1), (None, 2020, 1), (None, 2021, 1)}
